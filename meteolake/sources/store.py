@@ -75,14 +75,16 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
     those partitions by dynamic overwrite.  Repeating a merge with the same
     updates leaves the table unchanged, which makes replays harmless.
     """
-    updates = updates.select(*[c for c in updates.columns])
+    if updates.isEmpty():
+        return
+    schema = updates.schema
     if not _path_exists(spark, path):
         write_daily_store(latest_per_key(updates, key, order), path, partition_col)
         return
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
     touched = updates.select(partition_col).distinct()
-    current = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+    current = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
     merged = latest_per_key(current.unionByName(updates), key, order)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    write_daily_store(spark.read.parquet(staging), path, partition_col)
+    write_daily_store(spark.read.schema(schema).parquet(staging), path, partition_col)
     _delete_own_folder(spark, staging)

@@ -39,7 +39,7 @@ def _norm(v, digits=9):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     return v
@@ -49,7 +49,7 @@ def _row_values(row):
     out = []
     for v in row:
         if hasattr(v, "asDict"):
-            v = tuple(v.asDict().values())
+            v = tuple(v)
         out.append(v)
     return out
 
