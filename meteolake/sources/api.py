@@ -36,9 +36,11 @@ def response_readings(responses: DataFrame) -> DataFrame:
     """
     ok = responses.where(F.col("http_status") == 200).select(
         "station_id", "response_id", "requested_at", F.posexplode(_array(F.col("body"))).alias("pos", "elem"))
-    e = F.from_json(F.col("elem"), ELEMENT_DDL)
     is_object = F.col("elem").rlike(r"^\s*\{")
-    parsed = ok.where(is_object).select(
+    objects = ok.where(is_object).select("station_id", "response_id", "requested_at", "pos",
+                                         F.from_json(F.col("elem"), ELEMENT_DDL).alias("e"))
+    e = F.col("e")
+    parsed = objects.select(
         "station_id", "response_id", "requested_at", "pos",
         F.try_to_date(json_string_field(e["date"]), "yyyy-MM-dd").alias("date"),
         *[F.when(~F.isnan(e[m]), e[m]).alias(m) for m in MEASURES])

@@ -33,15 +33,22 @@ def json_string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def payload_columns(text: Column) -> list[Column]:
-    """``station_id``, ``date`` and the five measures decoded from a JSON payload.
+def parse_payload(text: Column) -> Column:
+    """The payload parsed once into a struct (see :data:`PAYLOAD_DDL`)."""
+    return F.from_json(text, PAYLOAD_DDL)
+
+
+def payload_columns(p: Column) -> list[Column]:
+    """``station_id``, ``date`` and the five measures from a parsed payload struct.
 
     A field that is absent, JSON null, quoted where a number belongs, NaN, or
     of another type is NULL; a payload that is not a JSON object gives six
-    NULLs.  Field order and unknown fields do not matter.  One parse per
-    message.
+    NULLs.  Field order and unknown fields do not matter.
+
+    Take the struct from a projection of its own (as :func:`decode_messages`
+    does): extracting fields straight from a ``from_json`` call lets the
+    optimizer split it into one parse per field.
     """
-    p = F.from_json(text, PAYLOAD_DDL)
     cols = [json_string_field(p["station_id"]).alias("station_id"),
             json_string_field(p["date"]).alias("date")]
     for m in MEASURES:
@@ -49,27 +56,29 @@ def payload_columns(text: Column) -> list[Column]:
     return cols
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decode topic rows: one output row per message, repeats included.
 
     ``event_time`` is the message timestamp; topic, partition and offset are
-    copied; the key is not used.
+    copied; the key is not used.  Each payload is parsed exactly once.
     """
-    text = F.col("value").cast("string")
-    return messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"),
-                           *payload_columns(text))
+    extra = ["value"] if keep_value else []
+    parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), *extra,
+                             parse_payload(F.col("value").cast("string")).alias("_payload"))
+    return parsed.select("topic", "partition", "offset", "event_time", *extra,
+                         *payload_columns(F.col("_payload")))
 
 
-def quarantine_reason(value: Column) -> Column:
+def quarantine_reason(value: Column, v: Column) -> Column:
     """Why a message fails stream cleaning, or NULL when it passes.
 
-    The first that applies: ``null_value``, ``not_json``, ``missing_field``
-    (date or a measure absent or JSON null), ``bad_number`` (a measure present
-    but not a JSON number, or NaN), ``bad_date`` (not a real yyyy-MM-dd day).
-    A missing station id is no reason.
+    ``v`` is the payload parsed with :data:`PAYLOAD_VARIANT_DDL`.  The first
+    that applies: ``null_value``, ``not_json``, ``missing_field`` (date or a
+    measure absent or JSON null), ``bad_number`` (a measure present but not a
+    JSON number, or NaN), ``bad_date`` (not a real yyyy-MM-dd day).  A missing
+    station id is no reason.
     """
     text = value.cast("string")
-    v = F.from_json(text, PAYLOAD_VARIANT_DDL)
     fields = ["date", *MEASURES]
     all_absent = reduce(lambda a, b: a & b, [v[f].isNull() for f in ["station_id", *fields]])
     is_object = ~(all_absent & F.json_object_keys(F.regexp_replace(text, NON_FINITE_TOKEN, "$1null")).isNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import MEASURES, add_calendar_parts, exact_mean, parse_iso_date
-from meteolake.sources.topic import decode_messages, quarantine_reason
+from meteolake.sources.topic import PAYLOAD_VARIANT_DDL, decode_messages, quarantine_reason
 
 WATERMARK = "10 minutes"
 OBSERVATION_KEY = ["station_id", "date", *MEASURES, "event_time"]
@@ -99,12 +99,18 @@ def observations(messages: DataFrame) -> DataFrame:
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Every distinct message that stream cleaning drops, with the reason.
 
-    Copies with the same topic, partition and offset count once.
+    The cheap decode decides which messages are dropped; only those few are
+    parsed again field by field to name the reason, and only they are
+    shuffled to remove copies with the same topic, partition and offset.
     """
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
-    reasons = distinct.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"),
-                              quarantine_reason(F.col("value")).alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
+    decoded = decode_messages(messages, keep_value=True)
+    kept = reduce(lambda a, b: a & b,
+                  [parse_iso_date("date").isNotNull()] + [F.col(m).isNotNull() for m in MEASURES])
+    dropped = decoded.where(~kept).select("topic", "partition", "offset", "event_time", "value")
+    dropped = dropped.dropDuplicates(["topic", "partition", "offset"])
+    parsed = dropped.withColumn("_v", F.from_json(F.col("value").cast("string"), PAYLOAD_VARIANT_DDL))
+    return parsed.select("topic", "partition", "offset", "event_time",
+                         quarantine_reason(F.col("value"), F.col("_v")).alias("reason"))
 
 
 def late_message_audit(messages: DataFrame, delay_seconds: int = 600,
