@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.plans.sql import MEASURES, iso_date, mean
-from meteolake.session import read_table, work_dir
+from meteolake.session import read_table, spread_for_parallelism, work_dir
 from meteolake.sources.topic import decode_messages, encode_messages, publish_landed, read_landed_topic
 from meteolake.streaming import observations as obs
 from meteolake.streaming import sinks
@@ -23,7 +23,7 @@ TOPIC_NAME = "station-observations"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TOPIC_TABLE)
+    return spread_for_parallelism(read_table(spark, base_dir, TOPIC_TABLE))
 
 
 def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,3 +82,19 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str):
     """Read one Parquet input table; Spark prunes columns and pushes filters."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread_for_parallelism(df):
+    """Round-robin a batch DataFrame when its scan yields fewer partitions than cores.
+
+    Large inputs arrive in many file splits and are left alone; a small
+    landed table in one Parquet row group would otherwise put CPU-heavy
+    per-row work (JSON parsing) into a single task.  Streams are returned
+    unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -63,8 +63,12 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     copied; the key is not used.  Each payload is parsed exactly once.
     """
     extra = ["value"] if keep_value else []
+    # The one-element explode is a Generate node: filters on decoded fields
+    # stay above it instead of being pushed into the scan's projection,
+    # where the optimizer would split the parse into one per field.
+    payload = F.explode(F.array(parse_payload(F.col("value").cast("string"))))
     parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), *extra,
-                             parse_payload(F.col("value").cast("string")).alias("_payload"))
+                             payload.alias("_payload"))
     return parsed.select("topic", "partition", "offset", "event_time", *extra,
                          *payload_columns(F.col("_payload")))
 
