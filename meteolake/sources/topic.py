@@ -118,16 +118,19 @@ def encode_messages(rows: DataFrame, columns=None) -> DataFrame:
 
 
 def read_landed_topic(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      streaming: bool = False) -> DataFrame:
+                      streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages landed as Parquet files with the Kafka columns.
 
     ``file_glob`` selects files inside ``folder``.  As a stream, every file is
-    read from the start and new files are picked up as they land.
+    read from the start, oldest first, and new files are picked up as they
+    land; ``max_files_per_trigger`` caps the files per micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 

@@ -29,7 +29,7 @@ def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-9:
             return 0.0
         return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
