@@ -55,3 +55,33 @@ def extreme_events(clean: DataFrame, column: str = "max_temp", threshold: float
                  F.count(F.lit(1)).cast("int").alias("days"), peak.alias("peak"))
             .where(F.col("days") >= min_days)
             .select(*by, "start_date", "end_date", "days", "peak"))
+
+
+def degree_days(clean: DataFrame, base: float = 18.0, by=BY) -> DataFrame:
+    """Monthly heating and cooling degree days per series.
+
+    A day's temperature is the mean ``avg_temp`` of its readings, so a
+    second reading of a day does not count the day twice.  Heating degree
+    days add up ``base - t`` on days below the base, cooling degree days
+    ``t - base`` on days above it.
+    """
+    days = clean.groupBy(*by, "date").agg(exact_mean("avg_temp").alias("_t"))
+    b = F.lit(float(base))
+    return (days.groupBy(*by, F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.sum(F.greatest(b - F.col("_t"), F.lit(0.0))).alias("heating_degree_days"),
+                 F.sum(F.greatest(F.col("_t") - b, F.lit(0.0))).alias("cooling_degree_days")))
+
+
+def station_outages(clean: DataFrame, min_days: int = 7, by=BY) -> DataFrame:
+    """Runs of at least ``min_days`` calendar days without clean data between two reporting days.
+
+    Works on distinct series-days, so each window partition holds at most
+    one row per calendar day of one series.
+    """
+    days = clean.select(*by, "date").distinct()
+    w = Window.partitionBy(*by).orderBy("date")
+    prev = F.lag("date").over(w)
+    gaps = days.select(*by, F.date_add(prev, 1).alias("start_date"), F.date_sub("date", 1).alias("end_date"))
+    gaps = gaps.withColumn("days", (F.datediff("end_date", "start_date") + 1).cast("int"))
+    return gaps.where(F.col("start_date").isNotNull() & (F.col("days") >= min_days))

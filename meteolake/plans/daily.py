@@ -421,3 +421,36 @@ PARTITIONED_STORE_SQL = f"""
 WITH {CLEAN_DAILY_CTE}
 SELECT * FROM clean WHERE date BETWEEN DATE '2019-06-01' AND DATE '2020-05-31'
 """
+
+
+# ------------------------------------------------------------------ added analytics
+
+def degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly heating and cooling degree days (base 18 degrees) per station."""
+    return patterns.degree_days(daily_clean(spark, base_dir), base=18.0)
+
+
+DEGREE_DAYS_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+d AS (SELECT station_id, date, {mean('avg_temp')} AS t FROM clean GROUP BY station_id, date)
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS days, sum(greatest(18e0 - t, 0e0)) AS heating_degree_days,
+       sum(greatest(t - 18e0, 0e0)) AS cooling_degree_days
+FROM d GROUP BY 1, 2, 3
+"""
+
+
+def station_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gaps of seven or more days without clean data between reporting days, per station."""
+    return patterns.station_outages(daily_clean(spark, base_dir), min_days=7)
+
+
+STATION_OUTAGES_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+d AS (SELECT DISTINCT station_id, date FROM clean),
+g AS (SELECT station_id, lag(date) OVER (PARTITION BY station_id ORDER BY date) + 1 AS start_date,
+             date - 1 AS end_date FROM d)
+SELECT station_id, CAST(start_date AS DATE) AS start_date, CAST(end_date AS DATE) AS end_date,
+       CAST(end_date - start_date + 1 AS INTEGER) AS days
+FROM g WHERE start_date IS NOT NULL AND end_date - start_date + 1 >= 7
+"""

@@ -32,6 +32,8 @@ CASES = [
     (daily.temperature_anomalies, daily.TEMPERATURE_ANOMALIES_SQL),
     (daily.extreme_events, daily.EXTREME_EVENTS_SQL),
     (daily.partitioned_store, daily.PARTITIONED_STORE_SQL),
+    (daily.degree_days, daily.DEGREE_DAYS_SQL),
+    (daily.station_outages, daily.STATION_OUTAGES_SQL),
 ]
 
 
