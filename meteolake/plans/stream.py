@@ -99,12 +99,13 @@ STREAM_DEDUP_SQL = f"WITH {DECODED_CTE} SELECT *, {_CAL} FROM sdedup"
 
 
 def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages that stream cleaning drops, with the reason; written apart from the clean stream."""
-    msgs = messages(spark, base_dir)
-    out = work_dir(spark, "message-split")
-    obs.clean_messages(decode_messages(msgs)).write.mode("overwrite").parquet(f"{out}/clean")
-    obs.quarantined_messages(msgs).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    """Messages that stream cleaning drops, with the reason, written to a quarantine folder of their own.
+
+    The clean stream itself is what ``stream_clean`` and the streaming jobs produce.
+    """
+    out = work_dir(spark, "message-quarantine")
+    obs.quarantined_messages(messages(spark, base_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _missing(f: str) -> str:
@@ -152,29 +153,32 @@ FROM l GROUP BY station_id
 
 # --------------------------------------------------------------- windows
 
+def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return obs.clean_messages(decode_messages(messages(spark, base_dir)))
+
+
 def sliding_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished 10-minute windows sliding by 5 minutes over all stations."""
-    d = deduped(spark, base_dir)
-    return obs.finished_windows(obs.window_metrics(d, "10 minutes", "5 minutes"), d)
+    windows = obs.window_metrics(deduped(spark, base_dir), "10 minutes", "5 minutes")
+    return obs.finished_windows(windows, _clean(spark, base_dir))
 
 
 def station_sliding_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished sliding windows per station."""
-    d = deduped(spark, base_dir)
-    return obs.finished_windows(obs.window_metrics(d, "10 minutes", "5 minutes", by=("station_id",)), d)
+    windows = obs.window_metrics(deduped(spark, base_dir), "10 minutes", "5 minutes", by=("station_id",))
+    return obs.finished_windows(windows, _clean(spark, base_dir))
 
 
 def tumbling_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished 10-minute tumbling windows per station, with row counts."""
-    d = deduped(spark, base_dir)
-    return obs.finished_windows(
-        obs.window_metrics(d, "10 minutes", None, by=("station_id",), with_rows=True), d)
+    windows = obs.window_metrics(deduped(spark, base_dir), "10 minutes", None, by=("station_id",), with_rows=True)
+    return obs.finished_windows(windows, _clean(spark, base_dir))
 
 
 def approx_window_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median daily-report temperature per station and finished tumbling window."""
-    d = deduped(spark, base_dir)
-    return obs.finished_windows(obs.window_medians(d, "10 minutes", by=("station_id",)), d)
+    windows = obs.window_medians(deduped(spark, base_dir), "10 minutes", by=("station_id",))
+    return obs.finished_windows(windows, _clean(spark, base_dir))
 
 
 _US5 = 300000000

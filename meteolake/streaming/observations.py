@@ -84,7 +84,9 @@ def finished_windows(windows: DataFrame, obs: DataFrame, delay_seconds: int = 60
 
     A window is final once the watermark (greatest event time minus the
     delay) has reached its end; later windows are still open.  The greatest
-    event time is a scalar subquery, evaluated once.
+    event time is a scalar subquery, evaluated once.  Pass the cleaned rows
+    before repeat removal as ``obs``: they have the same greatest event time
+    and the subquery then needs no shuffle.
     """
     latest = obs.select(F.max("event_time")).scalar()
     cutoff = latest - F.make_interval(secs=F.lit(delay_seconds))
