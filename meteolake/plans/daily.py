@@ -8,7 +8,6 @@ operator.  Reference SQL texts restate each result for DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteolake.operators import cleaning, metrics, patterns, trends
 from meteolake.plans.sql import CLEAN_DAILY_CTE, MEASURES, iso_date, mean
