@@ -8,6 +8,6 @@ from meteolake.functions.dates import (
     add_calendar_parts, month_label, parse_export_date, parse_iso_date,
 )
 from meteolake.functions.numbers import (
-    MEASURES, exact_mean, exact_sum, is_missing, numeric_text, round_one_decimal,
+    MEASURES, clamp, exact_mean, exact_sum, is_missing, midpoint, numeric_text, round_one_decimal,
 )
 from meteolake.functions.text import format_one_decimal, trend_label

@@ -60,3 +60,23 @@ def round_one_decimal(c) -> Column:
     rounds halves to even) and is divided by ten.
     """
     return F.rint(_col(c) * F.lit(10.0)) / F.lit(10.0) + F.lit(0.0)
+
+
+def clamp(c, low: float | None = None, high: float | None = None) -> Column:
+    """Hold a value within [low, high]; NULL stays NULL.
+
+    ``greatest`` and ``least`` skip NULL arguments, so without the guard a
+    NULL would come out as a bound.
+    """
+    c = _col(c)
+    out = c
+    if low is not None:
+        out = F.greatest(out, F.lit(float(low)))
+    if high is not None:
+        out = F.least(out, F.lit(float(high)))
+    return F.when(c.isNotNull(), out)
+
+
+def midpoint(a, b) -> Column:
+    """Mean of two values, such as a daily mean from the minimum and maximum."""
+    return (_col(a) + _col(b)) / F.lit(2.0)

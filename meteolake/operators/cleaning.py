@@ -24,20 +24,34 @@ def _any_missing(columns=MEASURES):
     return reduce(lambda a, b: a | b, [is_missing(c) for c in columns])
 
 
+def drop_incomplete(df: DataFrame, columns=("date", *MEASURES)) -> DataFrame:
+    """Drop a row when any of ``columns`` is NULL, or NaN for a double column.
+
+    The NULL checks reach the Parquet scan as pushed filters.
+    """
+    types = dict(df.dtypes)
+    conds = [F.col(c).isNotNull() & (~F.isnan(c) if types.get(c) in ("double", "float") else F.lit(True))
+             for c in columns]
+    return df.where(reduce(lambda a, b: a & b, conds))
+
+
+def dedup_rows(df: DataFrame, columns=None) -> DataFrame:
+    """Keep one copy of rows equal in ``columns`` (default: all columns).
+
+    One hash aggregation with a partial step on the map side, so copies
+    collapse before the shuffle.
+    """
+    return df.dropDuplicates(list(columns) if columns else df.columns)
+
+
 def clean_daily(raw: DataFrame) -> DataFrame:
     """Parse dates, drop incomplete rows, drop whole-row repeats, add calendar parts.
 
     A NULL ``station_id`` (rows of a legacy single-station file) is kept.  Two
-    different readings for one station and day both stay.  The null checks on
-    the measures reach the Parquet scan as pushed filters; the repeat removal
-    is one hash aggregation that collapses copies on the map side first.
+    different readings for one station and day both stay.
     """
     parsed = raw.select("station_id", parse_iso_date("date").alias("date"), *MEASURES)
-    complete = parsed.where(
-        F.col("date").isNotNull()
-        & reduce(lambda a, b: a & b, [F.col(m).isNotNull() & ~F.isnan(m) for m in MEASURES])
-    )
-    return add_calendar_parts(complete.dropDuplicates(DAILY_COLUMNS))
+    return add_calendar_parts(dedup_rows(drop_incomplete(parsed), DAILY_COLUMNS))
 
 
 def rejected_daily_rows(raw: DataFrame) -> DataFrame:
@@ -114,6 +128,11 @@ def data_completeness(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- station export
 
+def drop_missing_temps(df: DataFrame, temps=("max_temp", "min_temp", "avg_temp")) -> DataFrame:
+    """Drop a row only when one of the temperatures is missing; other columns may be NULL."""
+    return drop_incomplete(df, temps)
+
+
 def clean_station(export: DataFrame) -> DataFrame:
     """Normalise the wide archive export.
 
@@ -132,9 +151,7 @@ def clean_station(export: DataFrame) -> DataFrame:
         numeric_text("mean_temp_c").alias("avg_temp"),
         numeric_text("total_precip_mm").alias("total_precip"),
     )
-    d = d.where(F.col("max_temp").isNotNull() & F.col("min_temp").isNotNull()
-                & F.col("avg_temp").isNotNull())
-    d = add_calendar_parts(d, day_of_year=True)
+    d = add_calendar_parts(drop_missing_temps(d), day_of_year=True)
     return d.select("station_id", "station_name", "date", "year", "month", "day", "day_of_year",
                     "max_temp", "min_temp", "avg_temp", "total_precip")
 

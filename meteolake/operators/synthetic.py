@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import round_one_decimal
+from meteolake.functions import clamp, midpoint, round_one_decimal
 
 # Base daily minimum and maximum by month: January (0, 10), February (2, 12),
 # any other month (5, 16).
@@ -64,14 +64,13 @@ def synthetic_daily(stations: DataFrame, start: str = "2025-01-01", end: str = "
     hi = _by_month(month, BASE_MAX, BASE_MAX_OTHER) + F.lit(TEMP_SD) * normal(seed, "max_temp", *keys)
     hum = (F.lit(HUMIDITY_START) - F.lit(HUMIDITY_STEP) * (month - 1)
            + F.lit(HUMIDITY_SD) * normal(seed, "humidity", *keys))
-    hum = F.least(F.greatest(hum, F.lit(HUMIDITY_RANGE[0])), F.lit(HUMIDITY_RANGE[1]))
-    wind = F.least(F.lit(WIND_BASE) - F.lit(WIND_MEAN) * F.log(uniform(seed, "wind_speed", *keys)),
-                   F.lit(WIND_CAP))
+    hum = clamp(hum, *HUMIDITY_RANGE)
+    wind = clamp(F.lit(WIND_BASE) - F.lit(WIND_MEAN) * F.log(uniform(seed, "wind_speed", *keys)), high=WIND_CAP)
     return days.select(
         "station_id", "date",
         round_one_decimal(lo).alias("min_temp"),
         round_one_decimal(hi).alias("max_temp"),
-        round_one_decimal((lo + hi) / F.lit(2.0)).alias("avg_temp"),
+        round_one_decimal(midpoint(lo, hi)).alias("avg_temp"),
         round_one_decimal(hum).alias("humidity"),
         round_one_decimal(wind).alias("wind_speed"),
     )
