@@ -39,3 +39,28 @@ def test_quarter_analysis_agrees_with_rows(spark, sf_small):
         assert abs(r.humidity_change + 20) <= 7
         assert abs(r.mean_monthly_wind - 14.9) <= 2.5
         assert r.warming == (r.temp_change > 0) and r.drying == (r.humidity_change < 0)
+
+
+def test_quarter_summary_agrees_exactly_with_its_rows(spark, sf_tiny):
+    from collections import defaultdict
+
+    rows = synthetic.synthetic_daily(spark, sf_tiny).collect()
+    by = defaultdict(lambda: defaultdict(list))
+    for r in rows:
+        by[r.station_id][r.date.month].append(r)
+
+    def exact(values):
+        return sum(round(v * 1e4) for v in values) / 1e4 / len(values)
+
+    result = synthetic.quarter_analysis(synthetic.synthetic_daily(spark, sf_tiny))
+    for s in result.summary.collect():
+        months = by[s.station_id]
+        first, last = months[min(months)], months[max(months)]
+        assert s.temp_change == exact([r.avg_temp for r in last]) - exact([r.avg_temp for r in first])
+        assert s.humidity_change == exact([r.humidity for r in last]) - exact([r.humidity for r in first])
+        winds = [exact([r.wind_speed for r in months[m]]) for m in sorted(months)]
+        assert abs(s.mean_monthly_wind - sum(winds) / len(winds)) < 1e-12
+        assert s.days == sum(len(v) for v in months.values())
+    texts = [r.text for r in result.insights.where("insight = 'temperature_change'").collect()]
+    assert texts and all(t.endswith("from Jan to Mar") for t in texts)
+    assert result.profile.where("month_name = 'Feb'").count() == len(by)
