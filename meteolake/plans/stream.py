@@ -70,7 +70,7 @@ sclean AS (
   WHERE {iso_date('date')} IS NOT NULL AND {' AND '.join(f'{m} IS NOT NULL' for m in MEASURES)}
 ),
 sdedup AS (SELECT DISTINCT * FROM sclean),
-cutoff AS (SELECT max(event_time) - INTERVAL 10 MINUTE AS c FROM sclean)"""
+cutoff AS (SELECT epoch_us(max(event_time)) - 600000000 AS c FROM sclean)"""
 
 TOPIC_SUBSCRIBE_SQL = f"""
 WITH {DECODED_CTE}
@@ -201,13 +201,14 @@ def _windows_sql(by: str, size_us: int, slide_us: int, rows: bool, final: str |
     final = final or (
         f"SELECT {key}{{'start': w_start, 'end': w_end}} AS window, min_temperature, max_temperature, "
         f"avg_temperature, avg_humidity, avg_wind_speed{', rows' if rows else ''} "
-        f"FROM g WHERE w_end <= (SELECT c FROM cutoff)")
+        f"FROM g WHERE w_end_us <= (SELECT c FROM cutoff)")
     return f"""
 WITH {DECODED_CTE},
 e AS (SELECT *, epoch_us(event_time) AS us FROM sdedup),
 x AS (SELECT e.*, (us // {slide_us}) * {slide_us} - k * {slide_us} AS ws
       FROM e, range(0, {k}) t(k)),
-g AS (SELECT {key}make_timestamp(ws) AS w_start, make_timestamp(ws + {size_us}) AS w_end, {metrics}
+g AS (SELECT {key}make_timestamp(ws) AS w_start, make_timestamp(ws + {size_us}) AS w_end,
+             ws + {size_us} AS w_end_us, {metrics}
       FROM x GROUP BY {key}ws)
 {final}
 """
@@ -239,10 +240,10 @@ def stream_batch_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 STREAM_BATCH_RECONCILE_SQL = _windows_sql("", 2 * _US5, _US5, False, """
 SELECT {'start': w_start, 'end': w_end} AS window,
-       CASE WHEN w_end <= (SELECT c FROM cutoff) THEN avg_temperature END AS stream_avg_temperature,
+       CASE WHEN w_end_us <= (SELECT c FROM cutoff) THEN avg_temperature END AS stream_avg_temperature,
        avg_temperature AS batch_avg_temperature,
-       CASE WHEN w_end <= (SELECT c FROM cutoff) THEN 0e0 END AS delta,
-       CASE WHEN w_end <= (SELECT c FROM cutoff) THEN 'match' ELSE 'batch_only' END AS status
+       CASE WHEN w_end_us <= (SELECT c FROM cutoff) THEN 0e0 END AS delta,
+       CASE WHEN w_end_us <= (SELECT c FROM cutoff) THEN 'match' ELSE 'batch_only' END AS status
 FROM g""")
 
 
