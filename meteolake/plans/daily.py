@@ -2,7 +2,7 @@
 
 Every job reads ``daily_readings`` (and ``stations`` where named) from the
 given folder, cleans the rows once with :func:`clean_daily` and applies one
-operator.  Reference SQL texts restate each result for DuckDB.
+operator.  Result SQL texts restate each result for DuckDB.
 """
 
 from __future__ import annotations

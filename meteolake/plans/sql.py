@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL texts (DuckDB dialect).
+"""Building blocks for the result SQL texts (DuckDB dialect).
 
 The texts restate each job's result over the raw input tables with plain
 SQL, independent of the DataFrame code.  Means use the same exact form as

@@ -1,4 +1,4 @@
-"""Compare a DataFrame with reference SQL run in DuckDB over the same Parquet tables."""
+"""Compare a DataFrame with result SQL run in DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

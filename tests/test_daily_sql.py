@@ -1,11 +1,11 @@
-"""Daily-readings jobs against their reference SQL, on a scale sample and on odd rows."""
+"""Daily-readings jobs against their result SQL, on a scale sample and on odd rows."""
 
 from __future__ import annotations
 
 import pytest
 
 from meteolake.plans import daily
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (daily.clean_daily, daily.CLEAN_DAILY_SQL),
@@ -38,10 +38,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql):
+def test_matches_result_sql(spark, sf_small, job, sql):
     assert_matches_sql(job(spark, sf_small), sf_small, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_result_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)

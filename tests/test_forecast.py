@@ -1,4 +1,4 @@
-"""Forecast jobs: closed-form models against reference SQL, the linear model against numpy."""
+"""Forecast jobs: closed-form models against result SQL, the linear model against numpy."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from meteolake.plans import forecast
-from tests.oracle import assert_matches_sql, duckdb_rows
+from tests.sql_check import assert_matches_sql, duckdb_rows
 
 CASES = [
     (forecast.forecast_features, forecast.FORECAST_FEATURES_SQL),
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, where, job, sql):
+def test_matches_result_sql(spark, request, where, job, sql):
     base = request.getfixturevalue(where)
     assert_matches_sql(job(spark, base), base, sql, digits=7)
 

@@ -1,7 +1,7 @@
 """Hot keys: one station with about a third of the rows, one row repeated thousands of times.
 
 The skewed table is derived here from the sample tables; results must still
-equal the reference SQL, and adaptive execution must split the hot join.
+equal the result SQL, and adaptive execution must split the hot join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteolake.plans import daily
-from tests.oracle import TABLES, assert_matches_sql
+from tests.sql_check import TABLES, assert_matches_sql
 
 
 @pytest.fixture(scope="module")
