@@ -26,7 +26,9 @@ def build_session(app_name: str = "meteolake", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Timestamps are interpreted in UTC, adaptive execution re-plans joins and
-    partition counts at run time, and skewed join partitions are split.
+    partition counts at run time, skewed join partitions are split, and
+    streaming state (repeat removal, open windows) lives in RocksDB, which
+    keeps large state off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +39,8 @@ def build_session(app_name: str = "meteolake", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

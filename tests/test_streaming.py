@@ -114,3 +114,29 @@ def test_publish_round_trip(spark, odd_dir):
     assert decoded.exceptAll(nan_to_null).count() == 0 and nan_to_null.exceptAll(decoded).count() == 0
     nan_text = encode_messages(spark.createDataFrame([("S", float("nan"))], "station_id string, avg_temp double"))
     assert nan_text.first().value.decode() == '{"station_id":"S","avg_temp":NaN}'
+
+
+def _run_stream_to_parquet(spark, df):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    q = (df.writeStream.outputMode("append").format("parquet").option("path", f"{out}/data")
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/data")
+
+
+def test_stream_windows_equal_batch_windows(spark, sf_small):
+    from meteolake.streaming import observations as obs
+
+    src = obs.observations(stream.message_stream(spark, sf_small))
+    cases = [
+        (obs.window_medians(src, "10 minutes"), stream.approx_window_medians(spark, sf_small)),
+        (obs.window_metrics(src, "10 minutes", None, by=("station_id",), with_rows=True),
+         stream.tumbling_metrics(spark, sf_small)),
+        (obs.window_metrics(src, "10 minutes", "5 minutes", by=("station_id",)),
+         stream.station_sliding_metrics(spark, sf_small)),
+    ]
+    for streamed, batch in cases:
+        got = _run_stream_to_parquet(spark, streamed)
+        want = batch.select(*got.columns)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
