@@ -87,7 +87,7 @@ def database_sink(messages_stream: DataFrame, checkpoint_path: str, table_path:
 
 def read_batch_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The windows written by :func:`database_sink`, one row per window and batch id."""
-    df = spark.read.parquet(table_path)
+    df = spark.read.parquet(table_path).withColumn("batch_id", F.col("batch_id").cast("long"))
     cols = ["window", "min_temperature", "max_temperature", "avg_temperature", "avg_humidity",
             "avg_wind_speed", "batch_id"]
     return df.select(*cols).dropDuplicates(["window", "batch_id"])
