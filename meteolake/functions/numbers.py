@@ -34,13 +34,28 @@ def numeric_text(c) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), c.cast("double"))
 
 
-def _scaled(c) -> Column:
-    return F.rint(_col(c) * F.lit(MEAN_SCALE)).cast("long")
+# Largest magnitude summed as a scaled integer.  Beyond it (or when the
+# integer sum would overflow) a mean falls back to plain double arithmetic
+# instead of failing the job on one absurd value.
+EXACT_LIMIT = 1e9
+
+
+def scaled_units(c) -> Column:
+    """A value as an integer count of 1e-4 units; NULL beyond the exact range."""
+    c = _col(c)
+    return F.when(F.abs(c) < F.lit(EXACT_LIMIT), F.rint(c * F.lit(MEAN_SCALE)).cast("long"))
+
+
+def exact_range_ok(c) -> Column:
+    """Aggregate: true when every value of the group can be summed exactly."""
+    return F.max(F.abs(_col(c))) < F.lit(EXACT_LIMIT)
 
 
 def exact_sum(c) -> Column:
     """Sum of a measure, computed over exact scaled integers."""
-    return F.sum(_scaled(c)) / F.lit(MEAN_SCALE)
+    c = _col(c)
+    exact = F.try_sum(scaled_units(c)) / F.lit(MEAN_SCALE)
+    return F.when(F.count(c) > 0, F.coalesce(F.when(exact_range_ok(c), exact), F.sum(c)))
 
 
 def exact_mean(c) -> Column:
@@ -48,9 +63,12 @@ def exact_mean(c) -> Column:
 
     Plain ``avg`` adds doubles in whatever order the partitions arrive, so the
     last bits of a mean can change between runs.  Summing scaled integers
-    gives the same answer every time.
+    gives the same answer every time.  Values must carry at most four
+    decimals to be exact; out-of-range groups fall back to ``avg``.
     """
-    return F.sum(_scaled(c)) / F.lit(MEAN_SCALE) / F.count(_col(c))
+    c = _col(c)
+    exact = F.try_sum(scaled_units(c)) / F.lit(MEAN_SCALE) / F.count(c)
+    return F.coalesce(F.when(exact_range_ok(c), exact), F.avg(c))
 
 
 def round_one_decimal(c) -> Column:

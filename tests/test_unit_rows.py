@@ -133,3 +133,13 @@ def test_anomalies_and_runs(spark):
     spike.append(("S", "2021-08-21", 0.0, 1.0, 60.0, 50.0, 3.0))
     an = patterns.temperature_anomalies(cleaning.clean_daily(spark.createDataFrame(spike, DAILY_RAW_SCHEMA)))
     assert [r.date.day for r in an.collect()] == [21]
+
+
+def test_absurd_values_fall_back_instead_of_failing(spark):
+    # Made-up rows: one reading with an impossible magnitude.
+    rows = [("S", "2021-05-01", 1.0, 2.0, 1.5, 50.0, 3.0), ("S", "2021-05-02", 1.0, 2.0, 1e300, 50.0, 1e300)]
+    clean = cleaning.clean_daily(spark.createDataFrame(rows, DAILY_RAW_SCHEMA))
+    m = metrics.monthly_metrics(clean).first()
+    assert m.avg_temp == (1.5 + 1e300) / 2
+    w = metrics.mean_monthly_wind(clean).first()
+    assert w.avg_wind_speed == (3.0 + 1e300) / 2
