@@ -90,8 +90,11 @@ def wind_distribution(clean: DataFrame, width: float = 5.0, by=BY) -> DataFrame:
     The share divides by the series' row count, taken by a window over the
     already aggregated bins (a handful of rows per series).
     """
-    binned = clean.withColumn(
-        "bin_start", (F.floor(F.col("wind_speed") / F.lit(float(width))) * F.lit(float(width))).cast("double"))
+    scaled = F.col("wind_speed") / F.lit(float(width))
+    # floor() returns a long; beyond its range a value keeps itself as its bin.
+    bin_start = F.when(F.abs(scaled) < F.lit(1e15), F.floor(scaled).cast("double") * F.lit(float(width))) \
+        .otherwise(F.col("wind_speed"))
+    binned = clean.withColumn("bin_start", bin_start)
     counts = binned.groupBy(*by, "bin_start").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(*by))
     return counts.withColumn("share", F.col("rows") / total)
