@@ -8,7 +8,7 @@ from meteolake.functions.dates import (
     add_calendar_parts, month_label, parse_export_date, parse_iso_date,
 )
 from meteolake.functions.numbers import (
-    MEASURES, MEAN_SCALE, clamp, exact_mean, exact_range_ok, exact_sum, is_missing, midpoint, numeric_text,
-    round_one_decimal, scaled_units,
+    MEASURES, MEAN_SCALE, clamp, exact_mean, exact_sum, is_missing, midpoint, numeric_text, round_one_decimal,
+    scaled_units,
 )
 from meteolake.functions.text import format_one_decimal, trend_label

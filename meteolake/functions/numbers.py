@@ -12,9 +12,12 @@ MEASURES = ["min_temp", "max_temp", "avg_temp", "humidity", "wind_speed"]
 # point and digits.  Anything else ("M", "45F", "NaN", blanks) is not a number.
 NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Measures are recorded with at most four decimals; sums are taken over the
-# values scaled to integers so that they are exact and independent of how
-# the rows are partitioned.
+# Measures are recorded with at most four decimals.  Means and sums add the
+# values scaled to whole numbers of 1e-4 units, as doubles: whole numbers add
+# exactly, in any order, while the running sum stays below 2**53 (about 9e15
+# units), so the result does not depend on partitioning, retries or
+# micro-batch boundaries.  Larger sums degrade to ordinary double rounding,
+# and an absurd value can never overflow and fail the job.
 MEAN_SCALE = 1e4
 
 
@@ -34,41 +37,24 @@ def numeric_text(c) -> Column:
     return F.when(c.rlike(NUMBER_TEXT), c.cast("double"))
 
 
-# Largest magnitude summed as a scaled integer.  Beyond it (or when the
-# integer sum would overflow) a mean falls back to plain double arithmetic
-# instead of failing the job on one absurd value.
-EXACT_LIMIT = 1e9
-
-
 def scaled_units(c) -> Column:
-    """A value as an integer count of 1e-4 units; NULL beyond the exact range."""
-    c = _col(c)
-    return F.when(F.abs(c) < F.lit(EXACT_LIMIT), F.rint(c * F.lit(MEAN_SCALE)).cast("long"))
-
-
-def exact_range_ok(c) -> Column:
-    """Aggregate: true when every value of the group can be summed exactly."""
-    return F.max(F.abs(_col(c))) < F.lit(EXACT_LIMIT)
+    """A value as a whole number of 1e-4 units (a double)."""
+    return F.rint(_col(c) * F.lit(MEAN_SCALE))
 
 
 def exact_sum(c) -> Column:
-    """Sum of a measure, computed over exact scaled integers."""
-    c = _col(c)
-    exact = F.try_sum(scaled_units(c)) / F.lit(MEAN_SCALE)
-    return F.when(F.count(c) > 0, F.coalesce(F.when(exact_range_ok(c), exact), F.sum(c)))
+    """Sum of a measure, added up in whole 1e-4 units."""
+    return F.sum(scaled_units(c)) / F.lit(MEAN_SCALE)
 
 
 def exact_mean(c) -> Column:
     """Mean of a measure over its non-NULL values, exact and order-independent.
 
-    Plain ``avg`` adds doubles in whatever order the partitions arrive, so the
-    last bits of a mean can change between runs.  Summing scaled integers
-    gives the same answer every time.  Values must carry at most four
-    decimals to be exact; out-of-range groups fall back to ``avg``.
+    Plain ``avg`` adds the raw doubles in whatever order the partitions
+    arrive, so the last bits of a mean can change between runs.  Adding whole
+    1e-4 units gives the same answer every time.
     """
-    c = _col(c)
-    exact = F.try_sum(scaled_units(c)) / F.lit(MEAN_SCALE) / F.count(c)
-    return F.coalesce(F.when(exact_range_ok(c), exact), F.avg(c))
+    return F.sum(scaled_units(c)) / F.lit(MEAN_SCALE) / F.count(_col(c))
 
 
 def round_one_decimal(c) -> Column:

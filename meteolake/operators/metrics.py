@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions import MEAN_SCALE, exact_mean, exact_range_ok, month_label, scaled_units
+from meteolake.functions import MEAN_SCALE, exact_mean, month_label, scaled_units
 
 BY = ("station_id",)
 
@@ -151,18 +151,13 @@ def mean_monthly_wind(clean: DataFrame, by=BY) -> DataFrame:
     come out of one monthly aggregation.
     """
     monthly = clean.groupBy(*by, "year", "month").agg(
-        F.try_sum(scaled_units("wind_speed")).alias("_s"),
-        exact_range_ok("wind_speed").alias("_ok"),
-        F.sum("wind_speed").alias("_d"),
+        F.sum(scaled_units("wind_speed")).alias("_s"),
         F.count("wind_speed").alias("_n"),
-        exact_mean("wind_speed").alias("_mean"),
-    )
-    exact = F.try_sum("_s") / F.lit(MEAN_SCALE) / F.sum("_n")
+    ).withColumn("_mean", F.col("_s") / F.lit(MEAN_SCALE) / F.col("_n"))
     return monthly.groupBy(*by, "year").agg(
         F.count(F.lit(1)).cast("int").alias("months"),
         F.avg("_mean").alias("mean_monthly_wind"),
-        F.coalesce(F.when(F.bool_and(F.col("_ok") & F.col("_s").isNotNull()), exact),
-                   F.sum("_d") / F.sum("_n")).alias("avg_wind_speed"),
+        (F.sum("_s") / F.lit(MEAN_SCALE) / F.sum("_n")).alias("avg_wind_speed"),
     )
 
 

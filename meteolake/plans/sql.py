@@ -10,12 +10,12 @@ MEASURES = ("min_temp", "max_temp", "avg_temp", "humidity", "wind_speed")
 
 def mean(x: str) -> str:
     """Exact mean of a measure expression."""
-    return f"(CAST(sum(CAST(round_even(({x}) * 1e4, 0) AS BIGINT)) AS DOUBLE) / 1e4 / count({x}))"
+    return f"(sum(round_even(({x}) * 1e4, 0)) / 1e4 / count({x}))"
 
 
 def total(x: str) -> str:
     """Exact sum of a measure expression."""
-    return f"(CAST(sum(CAST(round_even(({x}) * 1e4, 0) AS BIGINT)) AS DOUBLE) / 1e4)"
+    return f"(sum(round_even(({x}) * 1e4, 0)) / 1e4)"
 
 
 def iso_date(x: str) -> str:
