@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from meteolake.functions import (
     MEASURES, add_calendar_parts, is_missing, numeric_text, parse_export_date, parse_iso_date,
 )
-from meteolake.operators.joins import null_safe_join
 from meteolake.sources.schemas import DAILY_COLUMNS, DAILY_RAW_COLUMNS
 
 
@@ -96,32 +95,34 @@ def data_completeness(raw: DataFrame) -> DataFrame:
 
     Works on raw rows.  ``repeated_rows`` is rows minus distinct rows;
     ``conflict_dates`` counts valid dates that carry two or more distinct rows.
+
+    One chain of aggregations, each with a map-side partial step: raw rows
+    collapse to distinct rows with their multiplicity, those to station-days,
+    and station-days to stations.  The raw rows are shuffled once.
     """
-    d = raw.select(*DAILY_RAW_COLUMNS).withColumn("_date", parse_iso_date("date"))
-    per_station = d.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(is_missing(m)).alias(f"missing_{m}") for m in MEASURES],
-        F.count_if(F.col("_date").isNull()).alias("bad_dates"),
+    d = raw.select(*DAILY_RAW_COLUMNS)
+    distinct_rows = (d.groupBy(*DAILY_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+                     .withColumn("_date", parse_iso_date("date")))
+    n = F.col("_n")
+    per_date = distinct_rows.groupBy("station_id", "_date").agg(
+        F.sum(n).alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        *[F.sum(F.when(is_missing(m), n).otherwise(0)).alias(f"_missing_{m}") for m in MEASURES],
+    )
+    valid = F.col("_date").isNotNull()
+    per_station = per_date.groupBy("station_id").agg(
+        F.sum("_rows").alias("rows"),
+        *[F.sum(f"_missing_{m}").cast("long").alias(f"missing_{m}") for m in MEASURES],
+        F.sum(F.when(~valid, F.col("_rows")).otherwise(0)).cast("long").alias("bad_dates"),
+        (F.sum("_rows") - F.sum("_distinct")).alias("repeated_rows"),
+        F.count_if(valid & (F.col("_distinct") >= 2)).alias("conflict_dates"),
         F.min("_date").alias("first_date"),
         F.max("_date").alias("last_date"),
+        F.count("_date").alias("days_present"),
     )
-    distinct_rows = d.groupBy(*DAILY_RAW_COLUMNS).agg(F.first("_date").alias("_date"))
-    per_date = (distinct_rows.where(F.col("_date").isNotNull())
-                .groupBy("station_id", "_date").agg(F.count(F.lit(1)).alias("_n")))
-    date_stats = per_date.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("days_present"),
-        F.count_if(F.col("_n") >= 2).alias("conflict_dates"),
-    )
-    distinct_stats = distinct_rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("_distinct"))
-    key = ["station_id"]
-    out = null_safe_join(per_station, distinct_stats, key, "left")
-    out = null_safe_join(out, date_stats, key, "left")
-    return out.select(
-        *key, "rows", *[f"missing_{m}" for m in MEASURES], "bad_dates",
-        (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-        F.coalesce(F.col("conflict_dates"), F.lit(0)).cast("long").alias("conflict_dates"),
-        "first_date", "last_date",
-        F.coalesce(F.col("days_present"), F.lit(0)).cast("long").alias("days_present"),
+    return per_station.select(
+        "station_id", "rows", *[f"missing_{m}" for m in MEASURES], "bad_dates", "repeated_rows",
+        "conflict_dates", "first_date", "last_date", "days_present",
         (F.datediff("last_date", "first_date") + 1).cast("long").alias("days_spanned"),
     )
 

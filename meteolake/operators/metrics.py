@@ -176,11 +176,13 @@ def station_coverage(clean: DataFrame, stations: DataFrame) -> DataFrame:
     The open period ends at ``last_date`` or, for an open station, at the
     latest clean date of any station (a scalar subquery, evaluated once).
     Clean rows are first reduced to distinct station-days, so the join to the
-    registry works on at most one row per station and day.
+    registry works on at most one row per station and day, and the latest
+    date is read from that small table.
     """
-    latest = clean.select(F.max("date")).scalar()
+    station_days = clean.select("station_id", "date").distinct()
+    latest = station_days.select(F.max("date")).scalar()
     reg = stations.select("station_id", "station_name", "region", "first_date", "last_date")
-    days = clean.where(F.col("station_id").isNotNull()).select("station_id", "date").distinct()
+    days = station_days.where(F.col("station_id").isNotNull())
     period_end = F.coalesce(F.col("last_date"), latest)
     flagged = days.join(reg.select("station_id", "first_date", "last_date"), "station_id", "inner")
     inside = (F.col("date") >= F.col("first_date")) & (F.col("date") <= period_end)
