@@ -66,25 +66,31 @@ def latest_per_key(df: DataFrame, key, order) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, order,
-                     partition_col: str) -> None:
+                     partition_col: str, batch_id: int | None = None) -> None:
     """Upsert ``updates`` into the partitioned table at ``path``.
 
     For every key the row greatest in ``order`` wins, whether it is already
     stored or new.  Only partitions that receive updates are read and
     rewritten: the merged rows go to a staging folder first, then replace
-    those partitions by dynamic overwrite.  Repeating a merge with the same
-    updates leaves the table unchanged, which makes replays harmless.
+    those partitions by dynamic overwrite.
+
+    With a ``batch_id`` (a streaming micro-batch) the staging folder is named
+    by it and kept until the table is rewritten.  A replay after a failure
+    that left the staging folder complete re-applies it instead of merging
+    against a half-rewritten table, so a batch is applied exactly once.
     """
-    if updates.isEmpty():
-        return
     schema = updates.schema
-    if not _path_exists(spark, path):
-        write_daily_store(latest_per_key(updates, key, order), path, partition_col)
-        return
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    touched = updates.select(partition_col).distinct()
-    current = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
-    merged = latest_per_key(current.unionByName(updates), key, order)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    tag = f"batch-{batch_id}" if batch_id is not None else uuid.uuid4().hex[:12]
+    staging = f"{path.rstrip('/')}_staging/{tag}"
+    if not _path_exists(spark, f"{staging}/_SUCCESS"):
+        if updates.isEmpty():
+            return
+        if _path_exists(spark, path):
+            touched = updates.select(partition_col).distinct()
+            current = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
+            merged = latest_per_key(current.unionByName(updates), key, order)
+        else:
+            merged = latest_per_key(updates, key, order)
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     write_daily_store(spark.read.schema(schema).parquet(staging), path, partition_col)
     _delete_own_folder(spark, staging)

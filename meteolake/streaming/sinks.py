@@ -104,14 +104,16 @@ def daily_latest_sink(messages_stream: DataFrame, table_path: str, checkpoint_pa
 
     Every micro-batch is merged into the table (partitioned by date): for
     each key the report with the greatest time wins, ties broken by the
-    measures.  A replayed batch merges to the same result, so a restart
-    leaves no duplicate keys.
+    measures.  The merge stages its result under the micro-batch id, so a
+    replay after a failure re-applies it and a restart leaves no duplicate
+    keys.
     """
     reports = latest_daily_reports(observations(messages_stream))
 
     def merge(batch, batch_id):
         spark = batch.sparkSession
-        store.merge_into_store(spark, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date")
+        store.merge_into_store(spark, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date",
+                               batch_id=batch_id)
 
     query = (reports.writeStream.outputMode("append")
              .foreachBatch(merge)

@@ -140,3 +140,26 @@ def test_stream_windows_equal_batch_windows(spark, sf_small):
         want = batch.select(*got.columns)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_merge_replay_uses_staged_result(spark):
+    from meteolake.session import work_dir
+    from meteolake.sources import store
+
+    # Made-up daily reports.
+    cols = "station_id string, date date, v double, reported_at timestamp, year int"
+    t0, t1 = dt.datetime(2024, 3, 9, 1), dt.datetime(2024, 3, 9, 2)
+    d = dt.date(2024, 3, 9)
+    path = work_dir(spark, "merge-replay") + "/table"
+    first = spark.createDataFrame([("A", d, 1.0, t0, 2024), ("B", d, 2.0, t0, 2024)], cols)
+    store.merge_into_store(spark, first, path, ["station_id", "date"], ["reported_at"], "year", batch_id=0)
+    update = spark.createDataFrame([("A", d, 5.0, t1, 2024)], cols)
+    # A failure after staging: the staged result exists, the table is not yet rewritten.
+    staged = store.latest_per_key(spark.read.schema(update.schema).parquet(path).unionByName(update),
+                                  ["station_id", "date"], ["reported_at"])
+    staged.write.mode("overwrite").partitionBy("year").parquet(f"{path}_staging/batch-1")
+    import shutil
+    shutil.rmtree(f"{path}/year=2024")  # the crash removed the old partition before rewriting it
+    store.merge_into_store(spark, update, path, ["station_id", "date"], ["reported_at"], "year", batch_id=1)
+    rows = {r.station_id: r.v for r in spark.read.parquet(path).collect()}
+    assert rows == {"A": 5.0, "B": 2.0}
