@@ -47,7 +47,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created earlier in the same call."""
+    """Remove a staging folder that the calling function wrote itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -77,11 +77,14 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
     With a ``batch_id`` (a streaming micro-batch) the staging folder is named
     by it and kept until the table is rewritten.  A replay after a failure
     that left the staging folder complete re-applies it instead of merging
-    against a half-rewritten table, so a batch is applied exactly once.
+    against a half-rewritten table, so a batch is applied exactly once.  A
+    staging folder is removed only by the call that wrote it; one left by a
+    failed run stays behind after it has been re-applied.
     """
     schema = updates.schema
     tag = f"batch-{batch_id}" if batch_id is not None else uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}_staging/{tag}"
+    wrote_staging = False
     if not _path_exists(spark, f"{staging}/_SUCCESS"):
         if updates.isEmpty():
             return
@@ -92,5 +95,7 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
         else:
             merged = latest_per_key(updates, key, order)
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        wrote_staging = True
     write_daily_store(spark.read.schema(schema).parquet(staging), path, partition_col)
-    _delete_own_folder(spark, staging)
+    if wrote_staging:
+        _delete_own_folder(spark, staging)
