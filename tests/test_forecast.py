@@ -54,3 +54,28 @@ def test_linear_forecast_matches_exact_model(spark, sf_small):
         want = exact["intercept"] + exact["day_index"] * di + exact["annual_sin"] * np.sin(angle) \
             + exact["annual_cos"] * np.cos(angle)
         assert abs(r.predicted - want) <= 1e-4 * abs(want) + 1e-9
+
+
+def test_features_do_not_look_ahead(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from meteolake.operators import forecast as fc
+
+    series = forecast.series(spark, sf_small)
+    cut = "2020-06-30"
+    full = fc.forecast_features(series).where(F.col("date") <= cut)
+    early = fc.forecast_features(series.where(F.col("date") <= cut))
+    assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
+
+
+def test_backtest_ignores_points_after_the_evaluation_span(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from meteolake.operators import forecast as fc
+
+    series = forecast.series(spark, sf_small)
+    changed = series.withColumn("value", F.when(F.col("date") > "2023-03-31", F.col("value") + 100.0)
+                                .otherwise(F.col("value")))
+    a = fc.forecast_backtest(series, "2022-12-31", 3)
+    b = fc.forecast_backtest(changed, "2022-12-31", 3)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
