@@ -85,3 +85,32 @@ def station_outages(clean: DataFrame, min_days: int = 7, by=BY) -> DataFrame:
     gaps = days.select(*by, F.date_add(prev, 1).alias("start_date"), F.date_sub("date", 1).alias("end_date"))
     gaps = gaps.withColumn("days", (F.datediff("end_date", "start_date") + 1).cast("int"))
     return gaps.where(F.col("start_date").isNotNull() & (F.col("days") >= min_days))
+
+
+def spike_readings(clean: DataFrame, threshold: float = 10.0, by=BY) -> DataFrame:
+    """Single-day spikes: days whose mean temperature jumps past both calendar neighbours.
+
+    A day is a spike when the previous and the next calendar day are both
+    present and the day's mean ``avg_temp`` is more than ``threshold`` above
+    both, or more than ``threshold`` below both.  ``jump`` is the day's value
+    minus the mean of its neighbours.  Each window partition holds one series
+    over distinct calendar days.
+    """
+    days = clean.groupBy(*by, "date").agg(exact_mean("avg_temp").alias("value"))
+    w = Window.partitionBy(*by).orderBy(F.unix_date("date"))
+    days = days.withColumns({
+        "prev_value": F.max("value").over(w.rangeBetween(-1, -1)),
+        "next_value": F.max("value").over(w.rangeBetween(1, 1)),
+    })
+    t = F.lit(float(threshold))
+    up = (F.col("value") - F.col("prev_value") > t) & (F.col("value") - F.col("next_value") > t)
+    down = (F.col("prev_value") - F.col("value") > t) & (F.col("next_value") - F.col("value") > t)
+    return days.where(up | down).select(
+        *by, "date", "value", "prev_value", "next_value",
+        (F.col("value") - (F.col("prev_value") + F.col("next_value")) / F.lit(2.0)).alias("jump"))
+
+
+def swapped_min_max(clean: DataFrame, by=BY) -> DataFrame:
+    """Clean rows whose minimum temperature exceeds their maximum, a sign of swapped fields."""
+    return clean.where(F.col("min_temp") > F.col("max_temp")).select(
+        *by, "date", *MEASURES, (F.col("min_temp") - F.col("max_temp")).alias("excess"))

@@ -453,3 +453,34 @@ SELECT station_id, CAST(start_date AS DATE) AS start_date, CAST(end_date AS DATE
        CAST(end_date - start_date + 1 AS INTEGER) AS days
 FROM g WHERE start_date IS NOT NULL AND end_date - start_date + 1 >= 7
 """
+
+
+def spike_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose mean temperature jumps more than 10 degrees past both neighbours."""
+    return patterns.spike_readings(daily_clean(spark, base_dir), threshold=10.0)
+
+
+SPIKE_READINGS_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+d AS (SELECT station_id, date, {mean('avg_temp')} AS value, CAST(date - DATE '1970-01-01' AS INTEGER) AS di
+      FROM clean GROUP BY station_id, date),
+n AS (SELECT *, max(value) OVER (PARTITION BY station_id ORDER BY di RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)
+                  AS prev_value,
+               max(value) OVER (PARTITION BY station_id ORDER BY di RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)
+                  AS next_value
+      FROM d)
+SELECT station_id, date, value, prev_value, next_value, value - (prev_value + next_value) / 2e0 AS jump
+FROM n
+WHERE (value - prev_value > 10 AND value - next_value > 10) OR (prev_value - value > 10 AND next_value - value > 10)
+"""
+
+
+def swapped_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean rows whose minimum temperature exceeds their maximum."""
+    return patterns.swapped_min_max(daily_clean(spark, base_dir))
+
+
+SWAPPED_MIN_MAX_SQL = f"""
+WITH {CLEAN_DAILY_CTE}
+SELECT station_id, date, {_M}, min_temp - max_temp AS excess FROM clean WHERE min_temp > max_temp
+"""

@@ -34,6 +34,8 @@ CASES = [
     (daily.partitioned_store, daily.PARTITIONED_STORE_SQL),
     (daily.degree_days, daily.DEGREE_DAYS_SQL),
     (daily.station_outages, daily.STATION_OUTAGES_SQL),
+    (daily.spike_readings, daily.SPIKE_READINGS_SQL),
+    (daily.swapped_min_max, daily.SWAPPED_MIN_MAX_SQL),
 ]
 
 
