@@ -26,9 +26,17 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_for_parallelism(read_table(spark, base_dir, TOPIC_TABLE))
 
 
-def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed topic as a stream, read from the first file on."""
-    return read_landed_topic(spark, base_dir, f"{TOPIC_TABLE}.parquet", streaming=True)
+def message_stream(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
+    """The landed topic as a stream, read from the first file on.
+
+    Landed topic files arrive as few large files, each read by one task; with
+    ``spread`` every micro-batch is dealt round-robin across the session's
+    cores before the JSON decode, at the price of one shuffle of the raw
+    messages.  A Kafka source brings one task per topic partition and needs
+    no spreading.
+    """
+    src = read_landed_topic(spark, base_dir, f"{TOPIC_TABLE}.parquet", streaming=True)
+    return src.repartition(spark.sparkContext.defaultParallelism) if spread else src
 
 
 def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
