@@ -246,3 +246,27 @@ def station_json_summary_job(spark: SparkSession, export_csv: str, out_path: str
     rows = cleaning.clean_station(read_export_csv(spark, export_csv, headers))
     write_summary_documents(summary_documents_from_rows(rows), out_path)
     return read_summary_documents(spark, out_path)
+
+
+def degree_day_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported heating and cooling degree days against values recomputed from the mean temperature."""
+    return profile.degree_day_check(read_table(spark, base_dir, "station_export"), base=18.0)
+
+
+def _tot(x: str) -> str:
+    return f"sum(round_even(({x}) * 1e4, 0)) / 1e4"
+
+
+DEGREE_DAY_CHECK_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM station_export),
+p AS (SELECT climate_id AS station_id, {export_date('date_time')} AS date, {number_text('mean_temp_c')} AS t,
+             {number_text('heat_deg_days_c')} AS hx, {number_text('cool_deg_days_c')} AS cx FROM d),
+q AS (SELECT *, greatest(18e0 - t, 0e0) AS hc, greatest(t - 18e0, 0e0) AS cc FROM p
+      WHERE date IS NOT NULL AND t IS NOT NULL)
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS days,
+       {_tot('hx')} AS export_heating, {_tot('hc')} AS computed_heating,
+       {_tot('cx')} AS export_cooling, {_tot('cc')} AS computed_cooling,
+       count(*) FILTER (WHERE hx IS NULL OR abs(hx - hc) > 0.05 OR cx IS NULL OR abs(cx - cc) > 0.05)
+         AS mismatched_days
+FROM q GROUP BY 1, 2, 3
+"""

@@ -18,6 +18,7 @@ CASES = [
     (station.extreme_months, station.EXTREME_MONTHS_SQL),
     (station.insight_sentences, station.INSIGHT_SENTENCES_SQL),
     (station.precipitation_patterns, station.PRECIPITATION_PATTERNS_SQL),
+    (station.degree_day_check, station.DEGREE_DAY_CHECK_SQL),
 ]
 
 
