@@ -114,3 +114,20 @@ def swapped_min_max(clean: DataFrame, by=BY) -> DataFrame:
     """Clean rows whose minimum temperature exceeds their maximum, a sign of swapped fields."""
     return clean.where(F.col("min_temp") > F.col("max_temp")).select(
         *by, "date", *MEASURES, (F.col("min_temp") - F.col("max_temp")).alias("excess"))
+
+
+def frost_season(clean: DataFrame, threshold: float = 0.0, by=BY) -> DataFrame:
+    """Per series and year: frost days, the last spring frost and the first autumn frost.
+
+    A day is a frost day when its lowest ``min_temp`` is below ``threshold``.
+    Spring is January to June and autumn July to December (northern
+    hemisphere stations).
+    """
+    days = clean.groupBy(*by, "date").agg(F.min("min_temp").alias("_low"))
+    frost = days.where(F.col("_low") < F.lit(float(threshold)))
+    spring = F.month("date") <= 6
+    return frost.groupBy(*by, F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("frost_days"),
+        F.max(F.when(spring, F.col("date"))).alias("last_spring_frost"),
+        F.min(F.when(~spring, F.col("date"))).alias("first_autumn_frost"),
+    )

@@ -484,3 +484,18 @@ SWAPPED_MIN_MAX_SQL = f"""
 WITH {CLEAN_DAILY_CTE}
 SELECT station_id, date, {_M}, min_temp - max_temp AS excess FROM clean WHERE min_temp > max_temp
 """
+
+
+def frost_season(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frost days and the last spring and first autumn frost per station and year."""
+    return patterns.frost_season(daily_clean(spark, base_dir), threshold=0.0)
+
+
+FROST_SEASON_SQL = f"""
+WITH {CLEAN_DAILY_CTE},
+d AS (SELECT station_id, date, min(min_temp) AS low FROM clean GROUP BY station_id, date HAVING min(min_temp) < 0)
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS frost_days,
+       max(date) FILTER (WHERE month(date) <= 6) AS last_spring_frost,
+       min(date) FILTER (WHERE month(date) > 6) AS first_autumn_frost
+FROM d GROUP BY 1, 2
+"""

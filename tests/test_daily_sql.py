@@ -36,6 +36,7 @@ CASES = [
     (daily.station_outages, daily.STATION_OUTAGES_SQL),
     (daily.spike_readings, daily.SPIKE_READINGS_SQL),
     (daily.swapped_min_max, daily.SWAPPED_MIN_MAX_SQL),
+    (daily.frost_season, daily.FROST_SEASON_SQL),
 ]
 
 
