@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from meteolake.functions import MEASURES, exact_mean, trend_label
 
 BY = ("station_id",)
+# Stands for a NULL series key where a non-NULL join key is needed; a NUL
+# character never occurs in station identifiers.
+NULL_KEY = "\u0000"
 
 
 def daily_temp_change(clean: DataFrame, by=BY) -> DataFrame:
@@ -15,11 +18,30 @@ def daily_temp_change(clean: DataFrame, by=BY) -> DataFrame:
 
     Rows are ordered by date and then by the measures, so the order is total
     and a second reading of one day is compared with the first.  Gaps are
-    spanned; the first row of each series-year is NULL.  Partitioning by year
-    as well as series keeps every window partition to one year of one series.
+    spanned; the first row of each series-year is NULL.
+
+    Computed in two levels so that no window holds a whole series-year: rows
+    are ordered within their series-day, and the first row of a day takes the
+    last reading of the previous present day of the same year, found on a
+    table of one row per series-day (at most 366 rows per window).
     """
-    w = Window.partitionBy(*by, "year").orderBy("date", *MEASURES)
-    return clean.withColumn("temp_change", F.col("avg_temp") - F.lag("avg_temp").over(w))
+    # One non-NULL key per series (NULL is a group of its own), so the windows
+    # and the join below share one hash partitioning of the rows.
+    key = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_KEY)).alias(f"_k{i}") for i, c in enumerate(by)]
+    knames = [f"_k{i}" for i in range(len(by))]
+    rows = clean.select("*", *key)
+    w_day = Window.partitionBy(*knames, "date").orderBy(*MEASURES)
+    within = rows.withColumns({
+        "_prev_in_day": F.lag("avg_temp").over(w_day),
+        "_first_in_day": F.row_number().over(w_day) == 1,
+    })
+    # ``within`` is already hash-partitioned by series-day: no further shuffle.
+    last_of_day = within.groupBy(*knames, "date").agg(F.max_by("avg_temp", F.struct(*MEASURES)).alias("_last"))
+    w_year = Window.partitionBy(*knames, F.year("date")).orderBy("date")
+    prev_day = last_of_day.select(*knames, "date", F.lag("_last").over(w_year).alias("_prev_day_last"))
+    joined = within.join(prev_day, [*knames, "date"], "left")
+    prev = F.when(F.col("_first_in_day"), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    return joined.select(*clean.columns, (F.col("avg_temp") - prev).alias("temp_change"))
 
 
 def top_days(clean: DataFrame, column: str, highest: bool, k: int = 5, by=BY) -> DataFrame:
