@@ -174,11 +174,13 @@ def fit_linear(series: DataFrame):
 
     MLlib's normal-equation solver aggregates the small Gram matrix across
     tasks and solves it on the driver; no rows leave the executors.
-    Returns ``{term: coefficient}``.
+    Returns ``{term: coefficient}``, all None for an empty series.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    if series.isEmpty():
+        return dict.fromkeys(LINEAR_TERMS)
     f = calendar_features(series).withColumn("day_index", F.col("day_index").cast("double"))
     assembled = VectorAssembler(inputCols=list(LINEAR_TERMS[1:]), outputCol="features").transform(f)
     model = LinearRegression(featuresCol="features", labelCol="value", solver="normal", regParam=0.0,
@@ -196,7 +198,7 @@ def forecast_months_linear(series: DataFrame, coefficients: dict, months: int =
     """Predictions from the pooled calendar model for the ``months`` after each series' last date."""
     days = horizon_days(series_summary(series, by), "last_date", months, by)
     f = calendar_features(days)
-    c = coefficients
-    predicted = (F.lit(c["intercept"]) + F.lit(c["day_index"]) * F.col("day_index")
-                 + F.lit(c["annual_sin"]) * F.col("annual_sin") + F.lit(c["annual_cos"]) * F.col("annual_cos"))
+    c = {t: F.lit(v).cast("double") for t, v in coefficients.items()}
+    predicted = (c["intercept"] + c["day_index"] * F.col("day_index")
+                 + c["annual_sin"] * F.col("annual_sin") + c["annual_cos"] * F.col("annual_cos"))
     return f.select(*by, "date", predicted.alias("predicted"))

@@ -412,8 +412,9 @@ def partitioned_store(spark: SparkSession, base_dir: str, start: str = "2019-06-
                       end: str = "2020-05-31") -> DataFrame:
     """Write clean rows to a year-partitioned store and read back a date range."""
     path = work_dir(spark, "daily-store")
-    store.write_daily_store(daily_clean(spark, base_dir), path)
-    return store.read_daily_range(spark, path, start, end)
+    clean = daily_clean(spark, base_dir)
+    store.write_daily_store(clean, path)
+    return store.read_daily_range(spark, path, start, end, schema=clean.schema)
 
 
 PARTITIONED_STORE_SQL = f"""

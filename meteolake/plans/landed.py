@@ -25,7 +25,7 @@ def api_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     updates = daily.withColumn("year", F.year("date"))
     store.merge_into_store(spark, updates, f"{out}/daily", ["station_id", "date"],
                            ["requested_at", "response_id"], "year")
-    return spark.read.parquet(f"{out}/daily").select(*daily.columns)
+    return store.read_written(spark, f"{out}/daily", updates.schema).select(*daily.columns)
 
 
 def _num(m: str) -> str:

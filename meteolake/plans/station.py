@@ -37,7 +37,7 @@ def export_to_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = cleaning.export_to_daily(station_rows(spark, base_dir))
     path = work_dir(spark, "export-daily-store")
     store.append_daily_store(rows, path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return store.read_written(spark, path, rows.schema).select(*rows.columns)
 
 
 EXPORT_TO_DAILY_SQL = f"""

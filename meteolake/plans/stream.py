@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.plans.sql import MEASURES, iso_date, mean
 from meteolake.session import read_table, spread_for_parallelism, work_dir
+from meteolake.sources import store
 from meteolake.sources.topic import decode_messages, encode_messages, publish_landed, read_landed_topic
 from meteolake.streaming import observations as obs
 from meteolake.streaming import sinks
@@ -232,8 +233,9 @@ TUMBLING_METRICS_SQL = _windows_sql("station_id", 2 * _US5, 2 * _US5, True)
 def stream_window_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming job into a Parquet folder and read the stored windows back."""
     out = work_dir(spark, "window-store")
-    sinks.store_windows(message_stream(spark, base_dir), f"{out}/data", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/data")
+    src = message_stream(spark, base_dir)
+    sinks.store_windows(src, f"{out}/data", f"{out}/checkpoint")
+    return store.read_written(spark, f"{out}/data", sinks.sliding_window_stream(src).schema)
 
 
 STREAM_WINDOW_STORE_SQL = SLIDING_METRICS_SQL

@@ -30,10 +30,13 @@ def append_daily_store(df: DataFrame, path: str, partition_col: str = "year") ->
 
 
 def read_daily_range(spark: SparkSession, path: str, start: str, end: str,
-                     columns=tuple(DAILY_COLUMNS + CALENDAR_COLUMNS)) -> DataFrame:
-    """Stored rows dated in [start, end], both inclusive, touching only the needed years."""
+                     columns=tuple(DAILY_COLUMNS + CALENDAR_COLUMNS), schema=None) -> DataFrame:
+    """Stored rows dated in [start, end], both inclusive, touching only the needed years.
+
+    Give ``schema`` when the store may hold no data files yet.
+    """
     d0, d1 = F.to_date(F.lit(start)), F.to_date(F.lit(end))
-    df = spark.read.parquet(path)
+    df = read_written(spark, path, schema) if schema is not None else spark.read.parquet(path)
     return (df.where(F.col("year").between(F.year(d0), F.year(d1)))
             .where(F.col("date").between(d0, d1))
             .select(*columns))
@@ -99,3 +102,14 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
     write_daily_store(spark.read.schema(schema).parquet(staging), path, partition_col)
     if wrote_staging:
         _delete_own_folder(spark, staging)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a table a job wrote, with its known schema.
+
+    A job whose input was empty may have written no data files (or nothing at
+    all); the result is then an empty DataFrame instead of a schema error.
+    """
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

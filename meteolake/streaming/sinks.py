@@ -9,11 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.functions import MEASURES
 from meteolake.sources import store
 from meteolake.streaming.observations import observations, window_metrics
 
+WINDOW_TYPE = T.StructType([T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())])
+BATCH_TABLE_SCHEMA = T.StructType(
+    [T.StructField("window", WINDOW_TYPE)]
+    + [T.StructField(c, T.DoubleType()) for c in
+       ("min_temperature", "max_temperature", "avg_temperature", "avg_humidity", "avg_wind_speed")]
+    + [T.StructField("batch_id", T.LongType())])
+DAILY_LATEST_SCHEMA = T.StructType(
+    [T.StructField("station_id", T.StringType()), T.StructField("date", T.DateType())]
+    + [T.StructField(m, T.DoubleType()) for m in MEASURES] + [T.StructField("reported_at", T.TimestampType())])
 DAILY_LATEST_KEY = ["station_id", "date"]
 DAILY_LATEST_ORDER = ["reported_at", *MEASURES]
 
@@ -87,10 +97,8 @@ def database_sink(messages_stream: DataFrame, checkpoint_path: str, table_path:
 
 def read_batch_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The windows written by :func:`database_sink`, one row per window and batch id."""
-    df = spark.read.parquet(table_path).withColumn("batch_id", F.col("batch_id").cast("long"))
-    cols = ["window", "min_temperature", "max_temperature", "avg_temperature", "avg_humidity",
-            "avg_wind_speed", "batch_id"]
-    return df.select(*cols).dropDuplicates(["window", "batch_id"])
+    df = store.read_written(spark, table_path, BATCH_TABLE_SCHEMA)
+    return df.select(*BATCH_TABLE_SCHEMA.fieldNames()).dropDuplicates(["window", "batch_id"])
 
 
 def latest_daily_reports(obs: DataFrame) -> DataFrame:
@@ -124,5 +132,4 @@ def daily_latest_sink(messages_stream: DataFrame, table_path: str, checkpoint_pa
 
 
 def read_daily_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = ["station_id", "date", *MEASURES, "reported_at"]
-    return spark.read.parquet(table_path).select(*cols)
+    return store.read_written(spark, table_path, DAILY_LATEST_SCHEMA).select(*DAILY_LATEST_SCHEMA.fieldNames())
