@@ -6,11 +6,15 @@ carry ids, counts and digests; the operators themselves return the full outputs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.byte_bpe import decode_ids, encode_texts
 from meteolake.llm.exact_dedup import exact_duplicates
 from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_lines
+from meteolake.llm.simhash import simhash_groups
 from meteolake.session import read_table
 
 
@@ -29,3 +33,21 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = without_dropped_lines(counted, bitmaps, count_col="n_dropped")
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents encoded to byte-level BPE tokens and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256.
+
+    The rank file comes from the folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), ranks_path), ranks_path)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked at two or fewer fingerprint bits: doc_id, fingerprint, component_id."""
+    groups = simhash_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, max_bits=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
