@@ -24,15 +24,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import whole_text
+from meteolake.llm.common import small_batches, whole_text
 from meteolake.session import spread_for_parallelism
 
 # Contractions, letters, digits and other signs, each with an optional space before, then runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ROOT = 0
-_MAX_STEPS = 1_000_000
-_MAX_PIECES = 500_000
+_MAX_STEPS = 300_000
+_MAX_PAIRS = 1_000_000
+_MAX_PIECES = 150_000
 _LONG_PIECE = 200
 _DECODE_CHUNK = 4096
 
@@ -57,6 +58,7 @@ class BpeTransducer:
                 node = self.children.setdefault(node << 8 | byte, nodes)
                 nodes += node == nodes
             self.token_at[node] = rank
+        self.pairs: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -65,7 +67,6 @@ class BpeTransducer:
         self.numbers = {start: 0}
         self.ends: list[tuple] = [()]
         self.steps: dict[int, tuple[int, tuple]] = {}
-        self.pairs: dict[tuple, bool] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Encode by repeated merging of the neighbours with the lowest rank; the rule that the transducer follows."""
@@ -80,13 +81,16 @@ class BpeTransducer:
 
     def _follows(self, last: int | None, token: int) -> bool:
         """Whether encoding the joined bytes of the two tokens gives just these two."""
-        known = self.pairs.get((last, token))
+        pair = token if last is None else last + 1 << 32 | token
+        known = self.pairs.get(pair)
         if known is None:
+            if len(self.pairs) > _MAX_PAIRS:
+                self.pairs.clear()
             before = [] if last is None else [last]
             joined = b"".join(self.token_bytes[t] for t in (*before, token))
             # Neighbours that make up a token would have been merged.
             known = (last is None or joined not in self.ranks) and self.merge(joined) == [*before, token]
-            self.pairs[last, token] = known
+            self.pairs[pair] = known
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple]:
@@ -173,7 +177,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, find = _Codes.of(ranks.value).__getitem__, regex.compile(pattern).findall
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [b"".join(map(code, find(text.as_py()))) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
@@ -209,7 +213,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
             return "".join(decode_stream(b"".join(map(token, numbers[start:start + _DECODE_CHUNK]))
                                          for start in range(0, len(numbers), _DECODE_CHUNK)))
 
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = pa.array([text(ids.as_py()) for ids in batch.column(2)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "n_tokens", "ids", "text"])
 

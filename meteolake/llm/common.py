@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def word_count(text_col: str) -> Column:
+    """Number of words of a text, split at ASCII white space; 0 for NULL."""
+    return F.regexp_count(whole_text(text_col), F.lit(r"[^ \t-\r]+"))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared working folder and read it back.
 
@@ -33,3 +40,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return read_written(df.sparkSession, path, df.schema)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into smaller ones, so that what Python builds for a batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from meteolake.llm.common import fold_ascii, stored, whole_text
 from meteolake.session import work_dir
 
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, for many partitions: each store is closed after its batch and reserves no space ahead for its log.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -32,16 +37,15 @@ def update_digest_state(arrivals: DataFrame, state_dir: str) -> None:
     spark = arrivals.sparkSession
     state = arrivals.groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    before = spark.conf.get(PROVIDER_CONF, None)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (state.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state_dir).trigger(availableNow=True).start())
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_CONF)
-        else:
-            spark.conf.set(PROVIDER_CONF, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.byte_bpe import decode_ids, encode_texts
+from meteolake.llm.common import word_count
 from meteolake.llm.exact_dedup import exact_duplicates
 from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_lines
+from meteolake.llm.packing import pack_sequences
+from meteolake.llm.quality import fit_quality, quality_scores
 from meteolake.llm.simhash import simhash_groups
+from meteolake.llm.toxicity import fit_toxicity, toxicity_scores
 from meteolake.session import read_table
 
 
@@ -51,3 +55,27 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     groups = simhash_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted.
+
+    Documents with a checksum remainder of 1 are held out: the model learns nothing from their labels or texts.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs.where(~held_out), read_table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, its source being the host and its language the path: see ``quality_scores``."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "source", "lang")
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    return quality_scores(docs, model, host=F.col("source"), path=F.col("lang"))
+
+
+def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into training sequences, with words as tokens: see ``pack_sequences``."""
+    return pack_sequences(read_table(spark, sf_dir, "documents"), word_count("text"))
