@@ -55,8 +55,8 @@ def call_depths(calls: DataFrame) -> DataFrame:
     """
     exists = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"))
     jumps = stored(calls.select("conv_id", "call_id", "after").join(exists, ["conv_id", "after"], "left").select(
-        "conv_id", "call_id", F.when("known", F.col("after")).alias("up"),
-        F.when("known", 1).otherwise(0).cast("long").alias("depth")), "call-depths")
+        "conv_id", "call_id", F.when(F.col("known"), F.col("after")).alias("up"),
+        F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")), "call-depths")
     n_open, bound = jumps.where("up IS NOT NULL").count(), jumps.count()
     reach = 1
     while n_open and reach <= bound:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.byte_bpe import decode_ids, encode_texts
 from meteolake.llm.common import word_count
+from meteolake.llm.embedding_dedup import similar_vectors
 from meteolake.llm.exact_dedup import exact_duplicates
 from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_lines
 from meteolake.llm.packing import pack_sequences
@@ -79,3 +80,9 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences, with words as tokens: see ``pack_sequences``."""
     return pack_sequences(read_table(spark, sf_dir, "documents"), word_count("text"))
+
+
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vectors linked at a cosine of 0.95 or more: vec_id, n_links, component_id, kept."""
+    linked = similar_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.95)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
