@@ -1,0 +1,26 @@
+"""Connected components on shapes that need many or few rounds."""
+
+from __future__ import annotations
+
+import random
+
+from meteolake.llm.components import connected_components
+
+
+def labels(spark, edges):
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert len({r["node"] for r in found}) == len(found)
+    return {r["node"]: r["component"] for r in found}
+
+
+def test_path_star_and_repeats(spark):
+    nodes = list(range(100, 160))
+    random.Random(2).shuffle(nodes)
+    path = list(zip(nodes, nodes[1:]))
+    star = [(7, n) for n in range(8, 40)]
+    found = labels(spark, [*path, *star, (8, 7), (7, 7), (500, 500)])
+    assert found == {**{n: 100 for n in nodes}, **{n: 7 for n in range(7, 40)}}
+
+
+def test_no_edges(spark):
+    assert labels(spark, []) == {}
