@@ -13,14 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.common import stored
 from meteolake.llm.components import connected_components
 
-LEVEL_RADII = (1.0, 0.5, 0.25)
+LEVEL_RADII = (0.5, 0.25, 0.125)  # fragments around reference vectors take the place of coarser levels
 _SLACK = 1e-6  # rounding never prunes a pair
+_SINGLE_SLACK = 1e-5  # the same for cosines in single precision
 _MAX_CELLS = 1024
 
 
@@ -55,71 +57,113 @@ def cover_nodes(x: np.ndarray, radius: float, block: int = 256) -> np.ndarray:
     return node_of
 
 
+def cover_paths(x: np.ndarray) -> np.ndarray:
+    """For each unit vector the positions of its nodes, one column for each level from the coarsest on."""
+    members, node_of, path = np.arange(len(x)), np.arange(len(x)), []
+    for radius in reversed(LEVEL_RADII):  # finest first; coarser nodes are chosen among the finer ones
+        owner = members[cover_nodes(x[members], radius)]
+        node_of = owner[np.searchsorted(members, node_of)]
+        members = np.unique(owner)
+        path.insert(0, node_of)
+    return np.column_stack(path)
+
+
 class CoverTree:
-    """Nested nodes over unit vectors: ``nodes[k]`` are positions, ``children[k][n]`` indexes into the next level."""
+    """Nested nodes over unit vectors.
 
-    def __init__(self, x: np.ndarray):
+    ``nodes[k]`` are positions of vectors.  The children of node ``n`` are ``below[k][first[k][n]:][:size[k][n]]``,
+    which index into ``nodes[k + 1]``; the last level of nodes is the vectors themselves.
+    """
+
+    def __init__(self, x: np.ndarray, paths: np.ndarray):
         self.x = x
-        members = np.arange(len(x))
-        levels = []
-        for radius in reversed(LEVEL_RADII):  # finest first; coarser nodes are chosen among the finer ones
-            owner = members[cover_nodes(x[members], radius)]
-            nodes, parent = np.unique(owner, return_inverse=True)
-            order = np.argsort(parent, kind="stable")
-            levels.append((nodes, np.split(order, np.cumsum(np.bincount(parent))[:-1])))
-            members = nodes
-        levels.reverse()
-        self.nodes = [nodes for nodes, _ in levels]
-        self.children = [children for _, children in levels]
-        # How far the vectors below a node really spread.
-        node_of, n_below = np.arange(len(x)), len(x)
-        self.spread = []
-        for nodes, children in reversed(levels):
-            parent = np.empty(n_below, int)
-            for n, below in enumerate(children):
-                parent[below] = n
-            node_of, n_below = parent[node_of], len(nodes)
+        self.nodes, self.below, self.first, self.size, self.spread = [np.arange(len(x))], [], [], [], []
+        for level in reversed(range(len(LEVEL_RADII))):
+            nodes, parent = np.unique(paths[self.nodes[0], level], return_inverse=True)
+            size = np.bincount(parent)
+            # How far the vectors below a node really spread.
+            node_of = np.searchsorted(nodes, paths[:, level])
             far = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", x, x[nodes[node_of]])))
             spread = np.zeros(len(nodes))
             np.maximum.at(spread, node_of, far)
+            self.nodes.insert(0, nodes)
+            self.below.insert(0, np.argsort(parent, kind="stable"))
+            self.first.insert(0, np.cumsum(size) - size)
+            self.size.insert(0, size)
             self.spread.insert(0, spread)
 
 
+def near_roots(a: CoverTree, b: CoverTree, limit: float, block: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of top nodes that are near enough, given their spread, for vectors below them to be within ``limit``."""
+    # Nodes of like spread share a block, so one bound on the cosine discards nearly all pairs of the block.
+    order_a, order_b = np.argsort(a.spread[0]), np.argsort(b.spread[0])
+    left, right = (t.x[t.nodes[0][o]].astype(np.float32) for t, o in ((a, order_a), (b, order_b)))
+    for i in range(0, len(left), block):
+        for j in range(0, len(right), 4 * block):
+            rows, columns = order_a[i:i + block], order_b[j:j + 4 * block]
+            cosine = (left[i:i + block] @ right[j:j + 4 * block].T).ravel()
+            reach = min(2.0, limit + a.spread[0][rows[-1]] + b.spread[0][columns[-1]])
+            found = np.flatnonzero(cosine >= 1 - reach ** 2 / 2 - _SINGLE_SLACK)
+            p, q = rows[found // len(columns)], columns[found % len(columns)]
+            own_reach = np.minimum(2.0, limit + a.spread[0][p] + b.spread[0][q])
+            near = cosine[found] >= 1 - own_reach ** 2 / 2 - _SINGLE_SLACK
+            yield p[near], q[near]
+
+
+def child_pairs(a: CoverTree, b: CoverTree, level: int, i: np.ndarray, j: np.ndarray,
+                most: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All pairs of a child of ``i`` with a child of ``j`` and their cosines, about ``most`` at a time."""
+    n_left, n_right = a.size[level][i], b.size[level][j]
+    counts = n_left * n_right
+    x, y = a.x[a.nodes[level + 1]], b.x[b.nodes[level + 1]]
+    for pair in np.flatnonzero(counts > most // 16):  # large nodes: one matrix product for each part
+        left = a.below[level][a.first[level][i[pair]]:][:n_left[pair]]
+        right = b.below[level][b.first[level][j[pair]]:][:n_right[pair]]
+        step = max(1, most // len(right))
+        for start in range(0, len(left), step):
+            part = left[start:start + step]
+            yield np.repeat(part, len(right)), np.tile(right, len(part)), (x[part] @ y[right].T).ravel()
+    small = np.flatnonzero(counts <= most // 16)
+    parts = np.cumsum(counts[small]) // most
+    for pairs in np.split(small, np.flatnonzero(np.diff(parts)) + 1):
+        pair = np.repeat(pairs, counts[pairs])
+        nth = np.arange(len(pair)) - np.repeat(np.cumsum(counts[pairs]) - counts[pairs], counts[pairs])
+        left = a.below[level][a.first[level][i[pair]] + nth // n_right[pair]]
+        right = b.below[level][b.first[level][j[pair]] + nth % n_right[pair]]
+        yield left, right, np.einsum("ij,ij->i", x[left], y[right])
+
+
 def close_pairs(a: CoverTree, b: CoverTree, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in ``a`` and ``b`` of all pairs of vectors whose cosine is at least ``min_cosine``."""
     limit = np.sqrt(2 - 2 * min_cosine) + _SLACK
 
-    def near(level: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cosine = a.x[a.nodes[level][i]] @ b.x[b.nodes[level][j]].T
-        apart = np.sqrt(np.maximum(0, 2 - 2 * cosine))
-        p, q = np.nonzero(apart <= limit + a.spread[level][i][:, None] + b.spread[level][j])
-        return i[p], j[q]
-
-    step = 1024
-    below_b = np.arange(len(b.nodes[0]))
-    for start in range(0, len(a.nodes[0]), step):
-        pairs = [near(0, np.arange(start, min(start + step, len(a.nodes[0]))), below_b)]
-        for level in range(1, len(LEVEL_RADII) + 1):
-            deeper = []
-            for i, j in zip(*map(np.concatenate, zip(*pairs))):
-                left, right = a.children[level - 1][i], b.children[level - 1][j]
-                if level < len(LEVEL_RADII):
-                    deeper.append(near(level, left, right))
-                else:
-                    for part in range(0, len(left), step):
-                        p, q = np.nonzero(a.x[left[part:part + step]] @ b.x[right].T >= min_cosine)
-                        yield left[part:part + step][p], right[q]
-            if not deeper:
-                break
-            pairs = deeper
+    def descend(level: int, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for left, right, cosine in child_pairs(a, b, level, i, j):
+            if level + 1 == len(LEVEL_RADII):
+                close = cosine >= min_cosine
+                yield left[close], right[close]
+            else:
+                reach = np.minimum(2, limit + a.spread[level + 1][left] + b.spread[level + 1][right])
+                near = cosine >= 1 - reach ** 2 / 2 - _SLACK
+                yield from descend(level + 1, left[near], right[near])
+
+    for roots in near_roots(a, b, limit):
+        yield from descend(0, *roots)
+
+
+def _paths(rows: pa.Table) -> np.ndarray:
+    """The stored tree of a fragment, whose rows may come in any order, as positions of nodes."""
+    place = rows["place"].to_numpy()
+    position = np.empty(len(place), np.int64)
+    position[place] = np.arange(len(place))
+    return position[rows["path"].combine_chunks().flatten().to_numpy().reshape(len(place), -1)]
 
 
 def _fragment_links(first: pa.Table, second: pa.Table, min_cosine: float, same: bool) -> pa.Table:
     """For each linked vector: node, links (rows it is linked with) and root, a node that it is connected to."""
     ids = np.concatenate([first["node"].to_numpy(), second["node"].to_numpy()])
     copies = [t["copies"].to_numpy() for t in (first, second)]
-    a = CoverTree(_matrix(first["embedding"]))
-    b = a if same else CoverTree(_matrix(second["embedding"]))
+    a, b = (CoverTree(_matrix(t["embedding"]), _paths(t)) for t in (first, second))
     shift = 0 if same else len(a.x)
     links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for i, j in close_pairs(a, b, min_cosine):
@@ -160,9 +204,10 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str =
     rows with a NULL id.  Vectors of different lengths do not link.  Equal vectors are compared once and counted as
     often as they occur.  Rows that share an id count as one node.  Other columns are ignored.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                          F.col(vector_col).cast("array<double>").alias("embedding"))
+    kind = vectors.schema[vector_col].dataType.simpleString()
+    if kind != "array<float>":  # single precision stays as it is until it is compared, at half the size
+        kind = "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("embedding"))
     usable = (F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
               & F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
               & F.exists("embedding", lambda v: v != 0))
@@ -184,7 +229,7 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes.astype(np.int64)), pa.array(cell)],
                                              ["embedding", "node", "copies", "size", "cell"])
 
-    placed = stored(nodes.mapInArrow(nearest, "embedding array<double>, node long, copies long, size long, cell long"),
+    placed = stored(nodes.mapInArrow(nearest, f"embedding {kind}, node long, copies long, size long, cell long"),
                     "vector-cells")
     parts = placed.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / fragment_rows).alias("parts"))
     dealt = stored(placed.join(F.broadcast(parts), ["size", "cell"]).select(
@@ -192,11 +237,19 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str =
             "fragment")), "vector-fragments")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        first, second = (rows.filter(pa.compute.equal(rows["fragment"], k.as_py())) for k in key)
+        first, second = (rows.filter(pc.equal(rows["fragment"], k.as_py())) for k in key)
         return _fragment_links(first, second, min_cosine, key[0] == key[1])
 
+    def plant(rows: pa.Table) -> pa.Table:
+        paths = cover_paths(_matrix(rows["embedding"]))
+        return rows.append_column("place", pa.array(np.arange(len(paths)))).append_column(
+            "path", pa.array(list(paths), pa.list_(pa.int64())))
+
+    planted = stored(dealt.groupBy("fragment").applyInArrow(
+        plant, f"embedding {kind}, node long, copies long, fragment string, place long, path array<long>"),
+        "vector-trees")
     partners = _near_fragments(dealt, min_cosine)
-    found = stored(dealt.join(partners, "fragment").groupBy("one", "other").applyInArrow(
+    found = stored(planted.join(partners, "fragment").groupBy("one", "other").applyInArrow(
         compare, "node long, links long, root long"), "vector-links")
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("node", "root"))
