@@ -13,10 +13,15 @@ def _col(c) -> Column:
 def parse_iso_date(c) -> Column:
     """A DATE when the text is a real calendar day written exactly yyyy-MM-dd.
 
-    Other layouts, impossible days (2021-02-30), blanks and NULL give NULL.
-    ``try_to_date`` parses strictly, so it needs no separate pattern check.
+    Other layouts, signed years, impossible days (2021-02-30), blanks and NULL
+    give NULL.
     """
-    return F.try_to_date(_col(c), "yyyy-MM-dd")
+    return _unsigned(c, F.try_to_date(_col(c), "yyyy-MM-dd"))
+
+
+def _unsigned(c, parsed: Column) -> Column:
+    """The parsed date if its text begins with a digit; the parser also takes years with a sign."""
+    return F.when(_col(c).rlike(r"\A[0-9]"), parsed)
 
 
 def parse_export_date(c) -> Column:
@@ -27,11 +32,11 @@ def parse_export_date(c) -> Column:
     """
     c = _col(c)
     with_time = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm"))
-    return F.coalesce(
+    return _unsigned(c, F.coalesce(
         F.try_to_date(c, "yyyy-MM-dd"),
         F.when(with_time.isNotNull(), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")),
         F.try_to_date(c, "yyyy/MM/dd"),
-    )
+    ))
 
 
 def add_calendar_parts(df, date_col: str = "date", day_of_year: bool = False):

@@ -10,14 +10,16 @@ MEASURES = ["min_temp", "max_temp", "avg_temp", "humidity", "wind_speed"]
 
 # Text that is entirely an optional minus sign, digits, and optionally a
 # point and digits.  Anything else ("M", "45F", "NaN", blanks) is not a number.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-# Measures are recorded with at most four decimals.  Means and sums add the
+# Measures are mostly recorded with at most four decimals.  Means and sums add the
 # values scaled to whole numbers of 1e-4 units, as doubles: whole numbers add
 # exactly, in any order, while the running sum stays below 2**53 (about 9e15
 # units), so the result does not depend on partitioning, retries or
 # micro-batch boundaries.  Larger sums degrade to ordinary double rounding,
-# and an absurd value can never overflow and fail the job.
+# and an absurd value can never overflow and fail the job.  What the scaling
+# leaves over from longer decimals is added up beside it; it is zero for all
+# others.
 MEAN_SCALE = 1e4
 
 
@@ -42,9 +44,15 @@ def scaled_units(c) -> Column:
     return F.rint(_col(c) * F.lit(MEAN_SCALE))
 
 
+def _left_over(c) -> Column:
+    """What a finite value has beyond its whole 1e-4 units."""
+    rest = _col(c) - scaled_units(c) / F.lit(MEAN_SCALE)
+    return F.when(F.abs(rest) < F.lit(float("inf")), rest).otherwise(F.lit(0.0))
+
+
 def exact_sum(c) -> Column:
-    """Sum of a measure, added up in whole 1e-4 units."""
-    return F.sum(scaled_units(c)) / F.lit(MEAN_SCALE)
+    """Sum of a measure: whole 1e-4 units, and what longer decimals leave over."""
+    return F.sum(scaled_units(c)) / F.lit(MEAN_SCALE) + F.sum(_left_over(c))
 
 
 def exact_mean(c) -> Column:
@@ -54,7 +62,7 @@ def exact_mean(c) -> Column:
     arrive, so the last bits of a mean can change between runs.  Adding whole
     1e-4 units gives the same answer every time.
     """
-    return F.sum(scaled_units(c)) / F.lit(MEAN_SCALE) / F.count(_col(c))
+    return exact_sum(c) / F.count(_col(c))
 
 
 def round_one_decimal(c) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions import MEAN_SCALE, exact_mean, month_label, scaled_units
+from meteolake.functions import exact_mean, exact_sum, month_label
 
 BY = ("station_id",)
 
@@ -91,9 +91,7 @@ def wind_distribution(clean: DataFrame, width: float = 5.0, by=BY) -> DataFrame:
     already aggregated bins (a handful of rows per series).
     """
     scaled = F.col("wind_speed") / F.lit(float(width))
-    # floor() returns a long; beyond its range a value keeps itself as its bin.
-    bin_start = F.when(F.abs(scaled) < F.lit(1e15), F.floor(scaled).cast("double") * F.lit(float(width))) \
-        .otherwise(F.col("wind_speed"))
+    bin_start = F.floor(scaled).cast("double") * F.lit(float(width))
     binned = clean.withColumn("bin_start", bin_start)
     counts = binned.groupBy(*by, "bin_start").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(*by))
@@ -151,13 +149,13 @@ def mean_monthly_wind(clean: DataFrame, by=BY) -> DataFrame:
     come out of one monthly aggregation.
     """
     monthly = clean.groupBy(*by, "year", "month").agg(
-        F.sum(scaled_units("wind_speed")).alias("_s"),
+        exact_sum("wind_speed").alias("_s"),
         F.count("wind_speed").alias("_n"),
-    ).withColumn("_mean", F.col("_s") / F.lit(MEAN_SCALE) / F.col("_n"))
+    ).withColumn("_mean", F.col("_s") / F.col("_n"))
     return monthly.groupBy(*by, "year").agg(
         F.count(F.lit(1)).cast("int").alias("months"),
         F.avg("_mean").alias("mean_monthly_wind"),
-        (F.sum("_s") / F.lit(MEAN_SCALE) / F.sum("_n")).alias("avg_wind_speed"),
+        (exact_sum("_s") / F.sum("_n")).alias("avg_wind_speed"),
     )
 
 
@@ -201,5 +199,5 @@ def station_coverage(clean: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(has_start, open_days).alias("open_days"),
         F.when(has_start, inside_n).alias("days_in_period"),
         F.when(has_start, days_with_data - inside_n).alias("outside_days"),
-        F.when(has_start, inside_n / open_days).alias("coverage"),
+        F.when(has_start, F.try_divide(inside_n, open_days)).alias("coverage"),
     )

@@ -124,10 +124,10 @@ def frost_season(clean: DataFrame, threshold: float = 0.0, by=BY) -> DataFrame:
     hemisphere stations).
     """
     days = clean.groupBy(*by, "date").agg(F.min("min_temp").alias("_low"))
-    frost = days.where(F.col("_low") < F.lit(float(threshold)))
+    frost = F.col("_low") < F.lit(float(threshold))
     spring = F.month("date") <= 6
-    return frost.groupBy(*by, F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("frost_days"),
-        F.max(F.when(spring, F.col("date"))).alias("last_spring_frost"),
-        F.min(F.when(~spring, F.col("date"))).alias("first_autumn_frost"),
+    return days.groupBy(*by, F.year("date").alias("year")).agg(
+        F.count_if(frost).alias("frost_days"),
+        F.max(F.when(frost & spring, F.col("date"))).alias("last_spring_frost"),
+        F.min(F.when(frost & ~spring, F.col("date"))).alias("first_autumn_frost"),
     )

@@ -494,9 +494,9 @@ def frost_season(spark: SparkSession, base_dir: str) -> DataFrame:
 
 FROST_SEASON_SQL = f"""
 WITH {CLEAN_DAILY_CTE},
-d AS (SELECT station_id, date, min(min_temp) AS low FROM clean GROUP BY station_id, date HAVING min(min_temp) < 0)
-SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) AS frost_days,
-       max(date) FILTER (WHERE month(date) <= 6) AS last_spring_frost,
-       min(date) FILTER (WHERE month(date) > 6) AS first_autumn_frost
+d AS (SELECT station_id, date, min(min_temp) AS low FROM clean GROUP BY station_id, date)
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, count(*) FILTER (WHERE low < 0) AS frost_days,
+       max(date) FILTER (WHERE low < 0 AND month(date) <= 6) AS last_spring_frost,
+       min(date) FILTER (WHERE low < 0 AND month(date) > 6) AS first_autumn_frost
 FROM d GROUP BY 1, 2
 """

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.plans.sql import MEASURES, iso_date, mean
-from meteolake.session import read_table, spread_for_parallelism, work_dir
+from meteolake.session import read_table, spread_for_parallelism, table_path, work_dir
 from meteolake.sources import store
 from meteolake.sources.topic import decode_messages, encode_messages, publish_landed, read_landed_topic
 from meteolake.streaming import observations as obs
@@ -27,17 +27,20 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_for_parallelism(read_table(spark, base_dir, TOPIC_TABLE))
 
 
-def message_stream(spark: SparkSession, base_dir: str, spread: bool = True) -> DataFrame:
+def message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed topic as a stream, read from the first file on.
 
-    Landed topic files arrive as few large files, each read by one task; with
-    ``spread`` every micro-batch is dealt round-robin across the session's
-    cores before the JSON decode, at the price of one shuffle of the raw
-    messages.  A Kafka source brings one task per topic partition and needs
-    no spreading.
+    The topic may be one file or a folder of parts.  File splits are kept as
+    they are; only where they are fewer than the cores is every micro-batch
+    dealt out before the JSON decode, at the price of one shuffle of the raw
+    messages.
     """
-    src = read_landed_topic(spark, base_dir, f"{TOPIC_TABLE}.parquet", streaming=True)
-    return src.repartition(spark.sparkContext.defaultParallelism) if spread else src
+    # A stream takes a folder or a pattern, not the path of a single file.
+    path = f"{table_path(base_dir, TOPIC_TABLE)[:-1]}[t]"
+    src = read_landed_topic(spark, path, streaming=True)
+    cores = spark.sparkContext.defaultParallelism
+    few = read_table(spark, base_dir, TOPIC_TABLE).rdd.getNumPartitions() < cores
+    return src.repartition(cores) if few else src
 
 
 def deduped(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.functions import MEASURES
+from meteolake.functions import MEASURES, parse_iso_date
 from meteolake.sources.store import latest_per_key
-from meteolake.sources.topic import json_string_field
+from meteolake.sources.topic import json_string_field, only_value
 
 ELEMENT_DDL = "date variant, " + ", ".join(f"{m} double" for m in MEASURES)
 
 
 def _array(body):
-    return F.from_json(body, "array<string>")
+    return F.get(only_value(body, "array<string>"), F.lit(0))
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def response_readings(responses: DataFrame) -> DataFrame:
     e = F.col("e")
     parsed = objects.select(
         "station_id", "response_id", "requested_at", "pos",
-        F.try_to_date(json_string_field(e["date"]), "yyyy-MM-dd").alias("date"),
-        *[F.when(~F.isnan(e[m]), e[m]).alias(m) for m in MEASURES])
+        parse_iso_date(json_string_field(e["date"])).alias("date"),
+        *[F.when(F.abs(e[m]) < float("inf"), e[m]).alias(m) for m in MEASURES])
     return parsed.where(F.col("date").isNotNull())
 
 

@@ -69,7 +69,7 @@ def latest_per_key(df: DataFrame, key, order) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, order,
-                     partition_col: str, batch_id: int | None = None) -> None:
+                     partition_col: str, batch_id: int | str | None = None) -> None:
     """Upsert ``updates`` into the partitioned table at ``path``.
 
     For every key the row greatest in ``order`` wins, whether it is already
@@ -77,8 +77,8 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
     rewritten: the merged rows go to a staging folder first, then replace
     those partitions by dynamic overwrite.
 
-    With a ``batch_id`` (a streaming micro-batch) the staging folder is named
-    by it and kept until the table is rewritten.  A replay after a failure
+    With a ``batch_id`` (of a streaming micro-batch, and unique to its stream)
+    the staging folder is named by it and kept until the table is rewritten.  A replay after a failure
     that left the staging folder complete re-applies it instead of merging
     against a half-rewritten table, so a batch is applied exactly once.  A
     staging folder is removed only by the call that wrote it; one left by a
@@ -93,7 +93,9 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
             return
         if _path_exists(spark, path):
             touched = updates.select(partition_col).distinct()
-            current = spark.read.schema(schema).parquet(path).join(touched, partition_col, "left_semi")
+            low, high = updates.agg(F.min(partition_col), F.max(partition_col)).first()
+            current = spark.read.schema(schema).parquet(path).where(F.col(partition_col).between(low, high)).join(
+                touched, partition_col, "left_semi")
             merged = latest_per_key(current.unionByName(updates), key, order)
         else:
             merged = latest_per_key(updates, key, order)

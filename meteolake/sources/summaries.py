@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.sources.topic import only_value
+
 DOCUMENT_DDL = (
     "chart_data struct<labels: array<string>, min_temp: array<double>, max_temp: array<double>, "
     "mean_temp: array<double>>, insights struct<hottest_month: string, coldest_month: string>"
@@ -18,7 +20,8 @@ def scan_summary_documents(docs: DataFrame) -> DataFrame:
     not parse, or lack ``chart_data``, give no rows.  Positions run from 1 to
     the longest array's length; a shorter array or a null element gives NULL.
     """
-    d = docs.select("summary_id", "station_id", "published_at", F.from_json("document", DOCUMENT_DDL).alias("d"))
+    d = docs.select("summary_id", "station_id", "published_at",
+                    F.explode(only_value(F.col("document"), f"struct<{DOCUMENT_DDL}>")).alias("d"))
     d = d.where(F.col("d.chart_data").isNotNull())
 
     def arr(name, elem_type):

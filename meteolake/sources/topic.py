@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions import MEASURES
+from meteolake.functions import MEASURES, parse_iso_date
 from meteolake.sources.schemas import TOPIC_SCHEMA
+from meteolake.sources.store import read_written
 
 # station_id and date are read as VARIANT so that only real JSON strings are
 # accepted; measures are read as DOUBLE, which leaves quoted numbers NULL.
@@ -23,9 +24,6 @@ PAYLOAD_DDL = "station_id variant, date variant, " + ", ".join(f"{m} double" for
 PAYLOAD_VARIANT_DDL = "station_id variant, date variant, " + ", ".join(f"{m} variant" for m in MEASURES)
 
 NUMERIC_VARIANT = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
-# Non-standard number tokens that some producers write; replaced before a
-# strict JSON check.
-NON_FINITE_TOKEN = r"(:\s*)-?(NaN|Infinity)"
 
 
 def json_string_field(v: Column) -> Column:
@@ -33,26 +31,28 @@ def json_string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def parse_payload(text: Column) -> Column:
-    """The payload parsed once into a struct (see :data:`PAYLOAD_DDL`)."""
-    return F.from_json(text, PAYLOAD_DDL)
+def only_value(text: Column, ddl: str) -> Column:
+    """A one-element array with the text parsed as ``ddl``: NULL unless the text holds just one such JSON value.
+
+    Read as a list, a text with anything after its first value does not parse or has more than one element.  Explode
+    the result into a column of its own: a Generate node keeps filters on parsed fields above it, where pushing them
+    into the scan's projection would split the parse into one per field.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{ddl}>")
+    return F.transform(F.array(listed), lambda values: F.when(F.size(values) == 1, F.get(values, F.lit(0))))
 
 
 def payload_columns(p: Column) -> list[Column]:
     """``station_id``, ``date`` and the five measures from a parsed payload struct.
 
-    A field that is absent, JSON null, quoted where a number belongs, NaN, or
-    of another type is NULL; a payload that is not a JSON object gives six
-    NULLs.  Field order and unknown fields do not matter.
-
-    Take the struct from a projection of its own (as :func:`decode_messages`
-    does): extracting fields straight from a ``from_json`` call lets the
-    optimizer split it into one parse per field.
+    A field that is absent, JSON null, quoted where a number belongs, not
+    finite, or of another type is NULL; a payload that is not a JSON object
+    gives only NULLs.  Field order and unknown fields do not matter.
     """
     cols = [json_string_field(p["station_id"]).alias("station_id"),
             json_string_field(p["date"]).alias("date")]
     for m in MEASURES:
-        cols.append(F.when(~F.isnan(p[m]), p[m]).alias(m))
+        cols.append(F.when(F.abs(p[m]) < float("inf"), p[m]).alias(m))
     return cols
 
 
@@ -63,10 +63,7 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     copied; the key is not used.  Each payload is parsed exactly once.
     """
     extra = ["value"] if keep_value else []
-    # The one-element explode is a Generate node: filters on decoded fields
-    # stay above it instead of being pushed into the scan's projection,
-    # where the optimizer would split the parse into one per field.
-    payload = F.explode(F.array(parse_payload(F.col("value").cast("string"))))
+    payload = F.explode(only_value(F.col("value").cast("string"), f"struct<{PAYLOAD_DDL}>"))
     parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), *extra,
                              payload.alias("_payload"))
     return parsed.select("topic", "partition", "offset", "event_time", *extra,
@@ -82,10 +79,8 @@ def quarantine_reason(value: Column, v: Column) -> Column:
     JSON number, or NaN), ``bad_date`` (not a real yyyy-MM-dd day).  A missing
     station id is no reason.
     """
-    text = value.cast("string")
     fields = ["date", *MEASURES]
-    all_absent = reduce(lambda a, b: a & b, [v[f].isNull() for f in ["station_id", *fields]])
-    is_object = ~(all_absent & F.json_object_keys(F.regexp_replace(text, NON_FINITE_TOKEN, "$1null")).isNull())
+    is_object = v.isNotNull() & F.is_valid_utf8(value.cast("string"))
     missing = reduce(lambda a, b: a | b, [v[f].isNull() | F.is_variant_null(v[f]) for f in fields])
 
     def bad(m):
@@ -94,7 +89,7 @@ def quarantine_reason(value: Column, v: Column) -> Column:
 
     bad_number = reduce(lambda a, b: a | b, [bad(m) for m in MEASURES])
     date_text = json_string_field(v["date"])
-    bad_date = F.try_to_date(date_text, "yyyy-MM-dd").isNull()
+    bad_date = parse_iso_date(date_text).isNull()
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(~is_object, F.lit("not_json"))
             .when(missing, F.lit("missing_field"))
@@ -157,9 +152,12 @@ def publish_landed(messages: DataFrame, folder: str, topic: str) -> None:
     """Append encoded messages to a landed topic folder with the Kafka columns.
 
     Offsets are assigned per output partition (the partition number is the
-    task's), so every (topic, partition, offset) is unique within one write;
-    the write time is the message timestamp.
+    task's) and go on from the highest one in the folder, so every (topic,
+    partition, offset) is unique as long as one job publishes at a time; the
+    write time is the message timestamp.
     """
+    landed = read_written(messages.sparkSession, folder, TOPIC_SCHEMA)
+    first = landed.select(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
     numbered = messages.withColumns({
         "topic": F.lit(topic),
         "partition": F.spark_partition_id(),
@@ -167,5 +165,5 @@ def publish_landed(messages: DataFrame, folder: str, topic: str) -> None:
         "timestampType": F.lit(0),
     })
     numbered = numbered.withColumn("offset", F.monotonically_increasing_id() - (
-        F.col("partition").cast("long") * F.lit(1 << 33)))
+        F.col("partition").cast("long") * F.lit(1 << 33)) + F.lit(first))
     numbered.select(*[f.name for f in TOPIC_SCHEMA.fields]).write.mode("append").parquet(folder)

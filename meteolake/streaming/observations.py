@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import MEASURES, add_calendar_parts, exact_mean, parse_iso_date
-from meteolake.sources.topic import PAYLOAD_VARIANT_DDL, decode_messages, quarantine_reason
+from meteolake.sources.topic import PAYLOAD_VARIANT_DDL, decode_messages, only_value, quarantine_reason
 
 WATERMARK = "10 minutes"
 OBSERVATION_KEY = ["station_id", "date", *MEASURES, "event_time"]
@@ -110,7 +110,7 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
                   [parse_iso_date("date").isNotNull()] + [F.col(m).isNotNull() for m in MEASURES])
     dropped = decoded.where(~kept).select("topic", "partition", "offset", "event_time", "value")
     dropped = dropped.dropDuplicates(["topic", "partition", "offset"])
-    parsed = dropped.withColumn("_v", F.from_json(F.col("value").cast("string"), PAYLOAD_VARIANT_DDL))
+    parsed = dropped.select("*", F.explode(only_value(F.col("value").cast("string"), f"struct<{PAYLOAD_VARIANT_DDL}>")).alias("_v"))
     return parsed.select("topic", "partition", "offset", "event_time",
                          quarantine_reason(F.col("value"), F.col("_v")).alias("reason"))
 

@@ -7,6 +7,8 @@ checkpoint always lives apart from the data it protects.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,16 +114,17 @@ def daily_latest_sink(messages_stream: DataFrame, table_path: str, checkpoint_pa
 
     Every micro-batch is merged into the table (partitioned by date): for
     each key the report with the greatest time wins, ties broken by the
-    measures.  The merge stages its result under the micro-batch id, so a
+    measures.  The merge stages its result under the stream and micro-batch, so a
     replay after a failure re-applies it and a restart leaves no duplicate
     keys.
     """
     reports = latest_daily_reports(observations(messages_stream))
+    stream_name = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:12]
 
     def merge(batch, batch_id):
         spark = batch.sparkSession
         store.merge_into_store(spark, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date",
-                               batch_id=batch_id)
+                               batch_id=f"{stream_name}-{batch_id}")
 
     query = (reports.writeStream.outputMode("append")
              .foreachBatch(merge)
