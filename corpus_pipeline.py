@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored, word_count
+from meteolake.llm.byte_bpe import encode_texts, installed_ranks
+from meteolake.llm.common import stored
 from meteolake.llm.line_dedup import drop_bitmaps, without_dropped_lines
 from meteolake.llm.packing import pack_sequences
 from meteolake.llm.quality import fit_quality, quality_scores
@@ -50,8 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents that are left into training sequences, with words as tokens."""
-    return pack_sequences(docs, word_count("text"))
+    """Pack the documents that are left into training sequences by their byte-level BPE tokens."""
+    return pack_sequences(encode_texts(docs, installed_ranks()), F.col("n_tokens"))
 
 
 STAGES = [

@@ -38,6 +38,11 @@ _LONG_PIECE = 200
 _DECODE_CHUNK = 4096
 
 
+def installed_ranks() -> str:
+    """Path of the multilingual rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and ranks of a rank file: one base64 token and its rank per line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}

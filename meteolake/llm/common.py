@@ -26,11 +26,6 @@ def fold_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def word_count(text_col: str) -> Column:
-    """Number of words of a text, split at ASCII white space; 0 for NULL."""
-    return F.regexp_count(whole_text(text_col), F.lit(r"[^ \t-\r]+"))
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared working folder and read it back.
 

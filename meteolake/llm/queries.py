@@ -6,13 +6,10 @@ carry ids, counts and digests; the operators themselves return the full outputs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.byte_bpe import decode_ids, encode_texts
-from meteolake.llm.common import word_count
+from meteolake.llm.byte_bpe import decode_ids, encode_texts, installed_ranks
 from meteolake.llm.embedding_dedup import similar_vectors
 from meteolake.llm.exact_dedup import exact_duplicates
 from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_lines
@@ -43,9 +40,9 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents encoded to byte-level BPE tokens and decoded again: doc_id, n_tokens, ids_sha256, decoded_sha256.
 
-    The rank file comes from the folder that the environment variable TOKENIZER_DIR names.
+    The rank file is that of ``installed_ranks``.
     """
-    ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks_path = installed_ranks()
     decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), ranks_path), ranks_path)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
@@ -78,8 +75,8 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into training sequences, with words as tokens: see ``pack_sequences``."""
-    return pack_sequences(read_table(spark, sf_dir, "documents"), word_count("text"))
+    """All documents packed into training sequences by their byte-level BPE tokens: see ``pack_sequences``."""
+    return pack_sequences(encode_texts(read_table(spark, sf_dir, "documents"), installed_ranks()), F.col("n_tokens"))
 
 
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,35 +2,17 @@
 
 from __future__ import annotations
 
-import os
 import random
 
 import numpy as np
-import pytest
-import tiktoken
 
-from meteolake.llm.byte_bpe import SPLIT_PATTERN, BpeTransducer, decode_ids, decode_stream, encode_texts, parse_ranks
+from meteolake.llm.byte_bpe import BpeTransducer, decode_ids, decode_stream, encode_texts, parse_ranks
 
 SCHEMA = "doc_id long, text string, ids int, n_tokens string"
 TEXTS = [None, "", " ", "Hello world, it's 2024!\n\n  Indented", "naïve Übermut – 日本語テキスト 🦊👩‍👩‍👧", "a" * 3000,
          "<|endoftext|>", "x\x00y", "  \r\n\t", "ab" * 2000 + "?!" * 500, "مرحبا بالعالم", "   \n   tail "]
 
 
-@pytest.fixture(scope="module")
-def ranks_path():
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(folder, "byte_bpe_multi_50k.tiktoken")
-
-
-@pytest.fixture(scope="module")
-def library(ranks_path):
-    with open(ranks_path, "rb") as file:
-        ranks = parse_ranks(file.read())
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def test_ids_match_the_library_and_decode_to_the_text(spark, ranks_path, library):
     docs = spark.createDataFrame([(n, t, 1, "x") for n, t in enumerate(TEXTS)], SCHEMA)
     found = decode_ids(encode_texts(docs, ranks_path), ranks_path).collect()

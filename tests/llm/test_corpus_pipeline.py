@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from meteolake.llm.common import stored, word_count
+from meteolake.llm import queries
+from meteolake.llm.common import stored
 from meteolake.session import read_table
 
 
-def test_stages_take_effect(spark, sf_tiny):
+def test_stages_take_effect(spark, sf_tiny, library):
     docs = read_table(spark, sf_tiny, "documents")
     counts = [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -20,12 +21,26 @@ def test_stages_take_effect(spark, sf_tiny):
     assert toxicity > 0 and quality > 0 and lines == 0 and near > 0
 
     packed = corpus_pipeline.pack(spark, docs, sf_tiny)
-    words = docs.select(word_count("text").alias("n")).agg({"n": "sum"}).first()[0]
-    assert packed.agg({"length": "sum"}).first()[0] == words
+    tokens = sum(len(library.encode_ordinary(r["text"] or "")) for r in docs.select("text").collect())
+    assert packed.agg({"length": "sum"}).first()[0] == tokens
     assert packed.select("doc_id").distinct().count() == counts[-1]
 
 
-def test_odd_and_empty_tables(spark, odd_dir, sf_tiny):
+def test_sequences_are_measured_in_tokens(spark, library):
+    # Made-up texts: one long run without spaces, and words with punctuation.
+    texts = {1: "数据表格天气观测" * 3000, 2: "well, (yes): no! " * 50, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/long-run"
+    docs.write.mode("overwrite").parquet(f"{root}/documents.parquet")
+    for packed in (corpus_pipeline.pack(spark, docs, root), queries.packing(spark, root)):
+        rows = packed.collect()
+        for doc_id, text in texts.items():
+            assert sum(r["length"] for r in rows if r["doc_id"] == doc_id) == len(library.encode_ordinary(text or ""))
+        assert sum(r["doc_id"] == 1 for r in rows) > 1
+        assert all(r["bin_offset"] + r["length"] <= r["bin_size"] for r in rows)
+
+
+def test_odd_and_empty_tables(spark, odd_dir, sf_tiny, ranks_path):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
     root = f"{spark.conf.get('spark.checkpoint.dir')}/empty-corpus"
     for table in ("documents", "labels"):
