@@ -75,24 +75,40 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     ``calls`` has conv_id, call_id, after (the call that it builds on, or NULL), turn, tool and arguments (JSON text);
     ``results`` has conv_id, call_id, turn and content; ``tools`` maps tool names to the schemas of their arguments.
 
-    Returns one row per call: conv_id, call_id, depth, turn, has_result, fault and message, the call and its result
+    Returns one row for each call: conv_id, call_id, depth, turn, has_result, fault and message, the call and its result
     as canonical JSON.  Ordered by depth, turn and call_id, every call of a conversation follows the one that it
-    builds on.  ``fault`` names the first thing that is wrong: a cycle, an unknown tool, arguments that break the
-    schema, or no result.
-
-    Of rows that repeat an identifier within a conversation the earliest counts.  Rows without an identifier are
-    left out, results without a call too.  Other columns are ignored.
+    builds on.  ``fault`` names the first thing that is wrong: no identifier, a repeated identifier, a cycle, an
+    unknown tool, arguments that break the schema, or no result.
+
+    No call and no result is left out; only rows that are equal in all these columns count once.  Of different calls
+    with one identifier the earliest is the one that others build on, and the rest are repeats; if several share the
+    earliest turn, all are repeats.  Each of them is linked with the earliest result.  Later results, results without
+    an identifier and results without a call get rows of their own, with the turn of the result, no depth and a
+    message without a call.  Other columns are ignored.
     """
     ids = ["conv_id", "call_id"]
-    named = calls.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull())
-    body = F.struct("turn", "after", "tool", "arguments")
-    unique = stored(named.groupBy(*ids).agg(F.min(body).alias("c")).select(*ids, "c.*"), "tool-calls")
-    answers = results.groupBy(*ids).agg(F.min(F.struct("turn", "content")).alias("r")).select(
-        *ids, F.lit(True).alias("answered"), F.col("r.content").alias("content"))
-    linked = unique.join(call_depths(unique), ids).join(answers.hint("shuffle_hash"), ids, "left")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    every_call = stored(calls.select(*ids, "turn", "after", "tool", "arguments").distinct(), "tool-calls")
+    # Counted by turn first, so that the least struct also tells how many calls share the earliest turn.
+    by_turn = every_call.where(named).groupBy(*ids, "turn").agg(
+        F.count(F.lit(1)).alias("n"), F.min("after").alias("after"))
+    firsts = stored(by_turn.groupBy(*ids).agg(F.min(F.struct("turn", "n", "after")).alias("c")).select(
+        *ids, F.col("c.turn").alias("first_turn"), F.col("c.n").alias("n_first"), F.col("c.after").alias("after")),
+        "first-calls")
+    depths = call_depths(firsts).select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("builds"),
+                                        F.col("depth").alias("depth_before"))
+
+    result = F.struct("turn", "content")
+    answers = results.where(named).groupBy(*ids).agg(F.min(result).alias("r"), F.max(result).alias("last"))
+    linked = (every_call.join(firsts.drop("after"), ids, "left").join(depths, ["conv_id", "after"], "left")
+              .join(answers.select(*ids, F.lit(True).alias("answered"), F.col("r.content").alias("content"))
+                    .hint("shuffle_hash"), ids, "left")
+              .withColumn("depth", F.when(F.col("builds"), F.col("depth_before") + 1).otherwise(F.lit(0).cast("long"))))
 
     arguments = F.coalesce("arguments", F.lit(""))
-    fault = F.when(F.col("depth").isNull(), "calls form a cycle").when(
+    repeated = (F.col("n_first") > 1) | ~F.col("turn").eqNullSafe(F.col("first_turn"))
+    fault = F.when(~named, "no identifier").when(repeated, "repeated identifier").when(
+        F.col("depth").isNull(), "calls form a cycle").when(
         ~F.coalesce(F.col("tool").isin(*tools), F.lit(False)), "unknown tool")
     for tool, schema in tools.items():
         fault = fault.when(F.col("tool") == tool, schema_fault(arguments, schema))
@@ -101,6 +117,21 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     # Keys in alphabetical order; NULL fields are left out.
     rest = F.to_json(F.struct(F.col("call_id").cast("string").alias("id"), F.col("tool").alias("name"),
                               F.col("content").alias("result")))
-    message = F.concat(F.lit('{"arguments":'), parsed, F.lit(","), F.substr(rest, F.lit(2)))
-    return linked.select(*ids, "depth", "turn", F.col("answered").isNotNull().alias("has_result"),
-                         fault.alias("fault"), message.alias("message"))
+    message = F.concat(F.lit('{"arguments":'), parsed, F.when(rest == "{}", "}").otherwise(
+        F.concat(F.lit(","), F.substr(rest, F.lit(2)))))
+    found = linked.select(*ids, "depth", "turn", F.col("answered").isNotNull().alias("has_result"),
+                          fault.alias("fault"), message.alias("message"))
+
+    several = answers.where(F.col("r") != F.col("last")).select(*ids, "r")
+    loose = [
+        (results.where(~named).select(*ids, "turn", "content").distinct(), "no identifier"),
+        (answers.join(firsts, ids, "left_anti").select(*ids, "r.*"), "result without a call"),
+        (results.join(several, ids).where(~result.eqNullSafe(F.col("r"))).select(*ids, "turn", "content").distinct(),
+         "repeated identifier"),
+    ]
+    for rows, why in loose:
+        found = found.unionByName(rows.select(
+            *ids, F.lit(None).cast("long").alias("depth"), "turn", F.lit(True).alias("has_result"),
+            F.lit(why).alias("fault"), F.to_json(F.struct(
+                F.col("call_id").cast("string").alias("id"), F.col("content").alias("result"))).alias("message")))
+    return found

@@ -15,9 +15,14 @@ TOOLS = {
 }
 
 
+def link_all(spark, calls, results):
+    return link_tool_calls(spark.createDataFrame([(*c, "x", 1) for c in calls], CALLS),
+                           spark.createDataFrame([(*r, "x") for r in results], RESULTS), TOOLS).collect()
+
+
 def link(spark, calls, results):
-    found = link_tool_calls(spark.createDataFrame([(*c, "x", 1) for c in calls], CALLS),
-                            spark.createDataFrame([(*r, "x") for r in results], RESULTS), TOOLS).collect()
+    """The rows of calls by identifier; results with rows of their own are left to ``link_all``."""
+    found = [r for r in link_all(spark, calls, results) if "arguments" in json.loads(r["message"])]
     by_id = {(r["conv_id"], r["call_id"]): r for r in found}
     assert len(by_id) == len(found)
     return by_id
@@ -58,14 +63,35 @@ def test_faults(spark):
 
 
 def test_cycles_repeats_missing_results_and_missing_identifiers(spark):
-    found = link(spark, [(1, "a", "b", 0, "free", "{}"), (1, "b", "a", 1, "free", "{}"), (1, "c", "a", 2, "free", "{}"),
+    rows = link_all(spark, [(1, "a", "b", 0, "free", "{}"), (1, "b", "a", 1, "free", "{}"), (1, "c", "a", 2, "free", "{}"),
                          (1, "self", "self", 3, "free", "{}"), (1, "d", None, 4, "free", '{"x":1}'),
                          (1, "d", None, 9, "free", '{"x":2}'), (1, None, None, 5, "free", "{}"),
                          (None, "e", None, 6, "free", "{}")], [(1, None, 1, "r"), (1, "a", 1, "r")])
-    assert {k[1]: r["fault"] for k, r in found.items()} == {
-        "a": "calls form a cycle", "b": "calls form a cycle", "c": "calls form a cycle", "self": "calls form a cycle",
-        "d": "no result"}
-    assert json.loads(found[1, "d"]["message"])["arguments"] == {"x": 1}
+    assert sorted((str(r["conv_id"]), str(r["call_id"]), r["turn"], r["has_result"], r["fault"]) for r in rows) == [
+        ("1", "None", 1, True, "no identifier"), ("1", "None", 5, False, "no identifier"),
+        ("1", "a", 0, True, "calls form a cycle"), ("1", "b", 1, False, "calls form a cycle"),
+        ("1", "c", 2, False, "calls form a cycle"), ("1", "d", 4, False, "no result"),
+        ("1", "d", 9, False, "repeated identifier"), ("1", "self", 3, False, "calls form a cycle"),
+        ("None", "e", 6, False, "no identifier")]
+    assert [json.loads(r["message"])["arguments"] for r in sorted(rows, key=lambda r: r["turn"])
+            if r["call_id"] == "d"] == [{"x": 1}, {"x": 2}]
+
+
+def test_no_call_and_no_result_is_lost(spark):
+    calls = [(1, "a", None, 0, "free", '{"x":1}'), (1, "a", None, 0, "free", '{"x":2}'), (1, "b", "a", 2, "free", "{}"),
+             (1, "b", "a", 2, "free", "{}"), (1, None, "b", None, None, "{}")]
+    results = [(1, "a", 1, "one"), (1, "b", 3, "two"), (1, "b", 3, "two"), (1, "b", 4, "three"), (1, "z", 5, "four"),
+               (1, None, None, "five"), (1, "y", 6, None)]
+    rows = link_all(spark, calls, results)
+    assert sorted((r["message"], r["depth"], r["has_result"], r["fault"]) for r in rows) == sorted([
+        ('{"arguments":{"x":1},"id":"a","name":"free","result":"one"}', 0, True, "repeated identifier"),
+        ('{"arguments":{"x":2},"id":"a","name":"free","result":"one"}', 0, True, "repeated identifier"),
+        ('{"arguments":{},"id":"b","name":"free","result":"two"}', 1, True, None),
+        ('{"arguments":{}}', 2, False, "no identifier"),
+        ('{"id":"b","result":"three"}', None, True, "repeated identifier"),
+        ('{"id":"z","result":"four"}', None, True, "result without a call"),
+        ('{"id":"y"}', None, True, "result without a call"),
+        ('{"result":"five"}', None, True, "no identifier")])
 
 
 def test_long_chain(spark):
