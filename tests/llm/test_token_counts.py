@@ -33,6 +33,19 @@ def test_documents_that_span_blocks(spark):
         assert sorted((r["file"].rsplit("/", 1)[1], r["doc_index"], r["n_tokens"]) for r in found) == sorted(wanted)
 
 
+def test_files_larger_than_one_value_may_be(spark):
+    root = tempfile.mkdtemp(prefix="token files %-")
+    lengths = [n % 7 for n in range(3000)]  # one token in a block, so the blocks fill several groups
+    np.array([t for n in lengths for t in [*([7] * n), END]], "<u2").tofile(f"{root}/large.bin")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "1000")
+    try:
+        found = count_tokens(read_token_blocks(spark, root, block_bytes=2), END).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert [r["n_tokens"] for r in sorted(found, key=lambda r: r["doc_index"])] == lengths
+
+
 def test_null_and_empty_blocks_and_clashing_columns(spark):
     rows = [("f", 0, np.array([1, END, 2], "<u4").tobytes(), 5), ("f", 1, None, 5), ("f", 2, b"", 5),
             ("f", 3, np.array([3, END], "<u4").tobytes(), 5)]
