@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,18 +19,37 @@ def sequence_cost(size: int) -> float:
     return size + size * size / 65536
 
 
+def _fill(room: int, waiting: Counter, present: int) -> int:
+    """Tokens that the waiting items put into a room if the longest that still fits always goes first.
+
+    Bit n of ``present`` is set if an item of n tokens waits.
+    """
+    filled = 0
+    while fitting := present & (2 << room) - 1:
+        length = fitting.bit_length() - 1
+        taken = length * min(waiting[length], room // length)
+        filled += taken
+        room -= taken
+        present = fitting ^ 1 << length
+    return filled
+
+
 def best_fit(lengths: list[int], sizes: tuple[int, ...], cost=sequence_cost) -> tuple[list[int], list[int], list[int]]:
     """Place items, longest first as given, into bins; no item may be longer than the largest size.
 
     An item goes to the open bin that it fills best.  If it fits none, the size with the least cost for each token
-    that can still be put into it is opened.  In the end every bin shrinks to the smallest size that holds its
+    that the items still waiting can put into it is opened.  In the end every bin shrinks to the smallest size that holds its
     contents.  Returns the bin and the offset of every item, and the size of every bin.
     """
-    left = sum(lengths)
+    waiting = Counter(lengths)
+    present = sum(1 << n for n in waiting if n)
     with_room: dict[int, list[int]] = {}
     rooms = 0  # bit r is set if some open bin has room for r tokens
     bins, offsets, used, opened = [], [], [], []
     for length in lengths:
+        waiting[length] -= 1
+        if length and not waiting[length]:
+            present ^= 1 << length
         fitting = rooms >> length
         if fitting:
             room = length + (fitting & -fitting).bit_length() - 1
@@ -36,14 +57,14 @@ def best_fit(lengths: list[int], sizes: tuple[int, ...], cost=sequence_cost) ->
             if not with_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((s for s in sizes if s >= length), key=lambda s: (cost(s) / max(1, min(s, left)), s))
+            room = min((s for s in sizes if s >= length), key=lambda s: (
+                cost(s) / max(1, length + _fill(s - length, waiting, present)), s))
             chosen = len(used)
             used.append(0)
             opened.append(room)
         bins.append(chosen)
         offsets.append(used[chosen])
         used[chosen] += length
-        left -= length
         with_room.setdefault(room - length, []).append(chosen)
         rooms |= 1 << room - length
     return bins, offsets, [min(s for s in sizes if s >= u) for u in used]

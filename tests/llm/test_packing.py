@@ -54,5 +54,10 @@ def test_cheapest_size_is_opened_and_shrinks_to_its_contents():
     assert best_fit([2, 1], (2, 4, 8), cost=lambda s: 1)[2] == [4]
 
 
+def test_items_over_half_of_the_smallest_size_share_larger_bins():
+    bins, _, sizes = best_fit([600] * 1300, SEQUENCE_SIZES)
+    assert len(bins) == 1300 and sum(sizes) < 1.15 * 600 * 1300
+
+
 def test_empty_table(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA), F.col("n")).collect() == []
