@@ -6,11 +6,11 @@ Every stage takes the session, the documents that are left and the folder of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.byte_bpe import encode_texts, installed_ranks
-from meteolake.llm.common import stored
+from meteolake.llm.common import stored, whole_text
 from meteolake.llm.line_dedup import drop_bitmaps, without_dropped_lines
 from meteolake.llm.packing import pack_sequences
 from meteolake.llm.quality import fit_quality, quality_scores
@@ -22,19 +22,32 @@ TOXIC_FROM = 0.7
 POOR_BELOW = 0.3
 
 
+def content_key(*columns: str) -> Column:
+    """Digest of the columns that a score depends on; unlike an id it is never NULL and never names another text."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def without_rejected(docs: DataFrame, key: Column, rejected: DataFrame, name: str) -> DataFrame:
+    """The documents whose key is not among the ``doc_id`` values of ``rejected``."""
+    keys = stored(rejected.select(F.col("doc_id").alias("_key")).distinct(), name)
+    return docs.withColumn("_key", key).join(keys, "_key", "left_anti").select(*docs.columns)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a toxicity score of 0.7 or more."""
+    """Drop documents with a toxicity score of 0.7 or more, also rows that repeat or have a NULL id."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    toxic = toxicity_scores(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id")
-    return docs.join(stored(toxic, "toxic-ids"), "doc_id", "left_anti").select(*docs.columns)
+    key = content_key("text")
+    scores = toxicity_scores(docs.withColumn("_key", key), model, id_col="_key")
+    return without_rejected(docs, key, scores.where(F.col("score") >= TOXIC_FROM), "toxic-keys")
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a quality score below 0.3."""
+    """Drop documents with a quality score below 0.3, also rows that repeat or have a NULL id."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    scores = quality_scores(docs, model, host=F.col("source"), path=F.col("lang"))
-    poor = scores.where(F.col("score") < POOR_BELOW).select("doc_id")
-    return docs.join(stored(poor, "poor-ids"), "doc_id", "left_anti").select(*docs.columns)
+    key = content_key("text", "source", "lang")
+    scores = quality_scores(docs.withColumn("_key", key), model, host=F.col("source"), path=F.col("lang"),
+                            id_col="_key")
+    return without_rejected(docs, key, scores.where(F.col("score") < POOR_BELOW), "poor-keys")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +57,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(stored(copies, "near-duplicate-ids"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates: the one with the smallest id.
+
+    A document without an id is kept only if its whole group has none.  Of rows that repeat an id and text, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id",
+                   F.sha2(whole_text("text"), 256).alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash_groups(keyed, id_col="_key", shingle_words=3, max_bits=2)
+    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.*")).distinct()
+    copies = stored(copies.select("digest", F.col("doc_id").alias("copy_id")), "near-duplicate-keys")
+    same = (F.col("_key.digest") == F.col("digest")) & F.col("_key.doc_id").eqNullSafe(F.col("copy_id"))
+    return keyed.join(copies, same, "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

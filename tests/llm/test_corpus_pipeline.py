@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from meteolake.llm import queries
 from meteolake.llm.common import stored
@@ -40,6 +42,21 @@ def test_sequences_are_measured_in_tokens(spark, library):
         assert all(r["bin_offset"] + r["length"] <= r["bin_size"] for r in rows)
 
 
+def test_repeated_rows_and_null_ids(spark, sf_tiny):
+    docs = read_table(spark, sf_tiny, "documents")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    for stage in (corpus_pipeline.reject_toxic, corpus_pipeline.reject_poor):
+        # The ids stay in the table, so the model learns the same; each text comes once more without its id.
+        kept = stored(stage(spark, docs.unionByName(nameless), sf_tiny), "test-nameless")
+        texts = [sorted(r["text"] or "" for r in kept.where(which).select("text").collect())
+                 for which in ("doc_id IS NULL", "doc_id IS NOT NULL")]
+        assert texts[0] == texts[1] and 0 < len(texts[0]) < docs.count()
+
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, sf_tiny).collect()
+    more = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(nameless), sf_tiny).collect()
+    assert sorted(more) == sorted(once)
+
+
 def test_odd_and_empty_tables(spark, odd_dir, sf_tiny, ranks_path):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
     root = f"{spark.conf.get('spark.checkpoint.dir')}/empty-corpus"
