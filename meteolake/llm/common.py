@@ -5,7 +5,9 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +44,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def sized_batches(batches: Iterator[pa.RecordBatch], text_at: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches where the texts of column ``text_at`` reach ``max_bytes``; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(text_at)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop

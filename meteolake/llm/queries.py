@@ -6,6 +6,8 @@ carry ids, counts and digests; the operators themselves return the full outputs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_
 from meteolake.llm.packing import pack_sequences
 from meteolake.llm.quality import fit_quality, quality_scores
 from meteolake.llm.simhash import simhash_groups
+from meteolake.llm.token_alignment import align_tokens
 from meteolake.llm.toxicity import fit_toxicity, toxicity_scores
+from meteolake.llm.vector_search import top_inner_products
 from meteolake.session import read_table
 
 
@@ -83,3 +87,20 @@ def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vectors linked at a cosine of 0.95 or more: vec_id, n_links, component_id, kept."""
     linked = similar_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.95)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level and piece tokens of every document aligned: see ``align_tokens``; the groups come as a digest.
+
+    The tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"), keep=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def vector_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector: query_id, rank, vec_id, score."""
+    return top_inner_products(read_table(spark, sf_dir, "embeddings"), "vec_id % 100 = 0", k=10)
