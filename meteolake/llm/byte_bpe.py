@@ -31,6 +31,7 @@ from meteolake.session import spread_for_parallelism
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ROOT = 0
+_NEVER = 1 << 62
 _MAX_STEPS = 300_000
 _MAX_PAIRS = 1_000_000
 _MAX_PIECES = 150_000
@@ -63,7 +64,11 @@ class BpeTransducer:
                 node = self.children.setdefault(node << 8 | byte, nodes)
                 nodes += node == nodes
             self.token_at[node] = rank
+        self.grows = bytearray(nodes)
+        for key in self.children:
+            self.grows[key >> 8] = 1
         self.pairs: dict[int, bool] = {}
+        self.edges: dict[tuple[bytes, int], tuple | None] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -73,16 +78,37 @@ class BpeTransducer:
         self.ends: list[tuple] = [()]
         self.steps: dict[int, tuple[int, tuple]] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Encode by repeated merging of the neighbours with the lowest rank; the rule that the transducer follows."""
+    def _parts(self, piece: bytes, at_least: int) -> list[bytes]:
+        """Merge the neighbours with the lowest rank again and again, down to ``at_least`` parts."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
         ranks, never = self.ranks, float("inf")
-        while len(parts) > 1:
+        while len(parts) > at_least:
             rank, at = min((ranks.get(parts[i] + parts[i + 1], never), i) for i in range(len(parts) - 1))
             if rank == never:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [ranks[part] for part in parts]
+        return parts
+
+    def merge(self, piece: bytes) -> list[int]:
+        """Encode by repeated merging of the neighbours with the lowest rank; the rule that the transducer follows."""
+        return [self.ranks[part] for part in self._parts(piece, 1)]
+
+    def _edge(self, token: bytes, side: int) -> tuple[tuple[bytes, int], ...] | None:
+        """How a token grows at its first (side 0) or last (side -1) byte while it is merged.
+
+        Each stage has its bytes and the rank of the merge that ends it.  None if the token's own bytes are not merged
+        into it.
+        """
+        known = self.edges.get((token, side))
+        if known is None and (token, side) not in self.edges:
+            if len(token) == 1:
+                known = ((token, _NEVER),)
+            else:
+                halves = self._parts(token, 2)
+                inner = self._edge(halves[side], side) if len(halves) == 2 else None
+                known = inner and (*inner[:-1], (halves[side], self.ranks[token]), (token, _NEVER))
+            self.edges[token, side] = known
+        return known
 
     def _follows(self, last: int | None, token: int) -> bool:
         """Whether encoding the joined bytes of the two tokens gives just these two."""
@@ -91,24 +117,45 @@ class BpeTransducer:
         if known is None:
             if len(self.pairs) > _MAX_PAIRS:
                 self.pairs.clear()
-            before = [] if last is None else [last]
-            joined = b"".join(self.token_bytes[t] for t in (*before, token))
-            # Neighbours that make up a token would have been merged.
-            known = (last is None or joined not in self.ranks) and self.merge(joined) == [*before, token]
-            self.pairs[pair] = known
+            known = self.pairs[pair] = self._stay_apart(last, token)
         return known
 
+    def _stay_apart(self, last: int | None, token: int) -> bool:
+        """Follow both tokens as they grow towards each other: they stay apart if no merge across comes first.
+
+        Ranks rise as a token grows, because its parts had to exist before it.  Of equal ranks the leftmost merges
+        first.
+        """
+        right = self._edge(self.token_bytes[token], 0)
+        if last is None or right is None:
+            return right is not None
+        left = self._edge(self.token_bytes[last], -1)
+        i = j = 0
+        while True:
+            (before, left_ends), (after, right_ends) = left[i], right[j]
+            across = self.ranks.get(before + after, _NEVER)
+            if across < left_ends and across <= right_ends and across != _NEVER:
+                return False
+            if left_ends == right_ends == _NEVER:
+                return True
+            if left_ends <= right_ends:
+                i += 1
+            else:
+                j += 1
+
     def _step(self, state: int, byte: int) -> tuple[int, tuple]:
         """The state after one more byte and the tokens on which all its threads agree."""
-        threads, finished = [], None
+        threads, finished, child, grows = [], None, self.children.get, self.grows
         for last, node, pending in self.states[state]:
-            node = self.children.get(node << 8 | byte)
+            node = child(node << 8 | byte)
             if node is None:
                 continue
-            threads.append((last, node, pending))
-            token = self.token_at.get(node)
-            if finished is None and token is not None and self._follows(last, token):
-                finished = token, _ROOT, (*pending, token)
+            if grows[node]:  # otherwise no token goes on from here
+                threads.append((last, node, pending))
+            if finished is None:
+                token = self.token_at.get(node)
+                if token is not None and self._follows(last, token):
+                    finished = token, _ROOT, (*pending, token)
         threads.append(finished)  # one reading ends at every byte; threads stay in the order in which they began
         emitted = ()
         if all(pending for _, _, pending in threads):
