@@ -11,4 +11,5 @@ from meteolake.functions.numbers import (
     MEASURES, MEAN_SCALE, clamp, exact_mean, exact_sum, is_missing, midpoint, numeric_text, round_one_decimal,
     scaled_units,
 )
-from meteolake.functions.text import format_one_decimal, trend_label
+from meteolake.functions.statistics import two_sided_p
+from meteolake.functions.text import format_one_decimal, format_two_decimals, trend_label

@@ -58,14 +58,15 @@ def forecast_features(series: DataFrame, by=BY) -> DataFrame:
     )
 
 
-def _month_means(series: DataFrame, by) -> DataFrame:
+def month_means(series: DataFrame, by) -> DataFrame:
+    """Mean value per series and month of year."""
     return series.groupBy(*by, F.month("date").alias("month")).agg(F.avg("value").alias("month_mean"))
 
 
 def fit_seasonal(series: DataFrame, by=BY, model_types=MODEL_TYPES) -> DataFrame:
     """Per series: month-of-year means, and for ``seasonal_trend`` a least-squares line
     of the residuals on ``day_index`` (0 and 0 with fewer than two distinct days)."""
-    means = _month_means(series, by)
+    means = month_means(series, by)
     resid = null_safe_join(series.withColumn("month", F.month("date")), means, [*by, "month"])
     resid = resid.withColumns({"residual": F.col("value") - F.col("month_mean"),
                                "day_index": F.unix_date("date")})
@@ -122,7 +123,7 @@ def forecast_short_term(series: DataFrame, days: int = 7, by=BY) -> DataFrame:
     on the previous calendar day's, over pairs of consecutive days; 0 when
     undefined.
     """
-    means = _month_means(series, by)
+    means = month_means(series, by)
     s = null_safe_join(series.withColumn("month", F.month("date")), means, [*by, "month"])
     s = s.withColumns({"anomaly": F.col("value") - F.col("month_mean"), "day_index": F.unix_date("date")})
     w = Window.partitionBy(*by).orderBy("day_index").rangeBetween(-1, -1)
@@ -151,6 +152,11 @@ def forecast_backtest(series: DataFrame, cutoff: str = "2022-12-31", months: int
     c = F.to_date(F.lit(cutoff))
     train = series.where(F.col("date") <= c)
     actual = series.where((F.col("date") > c) & (F.col("date") <= F.add_months(c, months)))
+    return _forecast_errors(train, actual, by)
+
+
+def _forecast_errors(train: DataFrame, actual: DataFrame, by) -> DataFrame:
+    """Fit both seasonal models on ``train`` and score them on ``actual``, per series and model type."""
     model = fit_seasonal(train, by)
     fallback = train.groupBy(*by).agg(F.avg("value").alias("series_mean"))
     lines = model.groupBy(*by, "model_type").agg(F.first("slope").alias("slope"),
@@ -166,6 +172,36 @@ def forecast_backtest(series: DataFrame, cutoff: str = "2022-12-31", months: int
         F.count(F.lit(1)).alias("days"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("bias"))
 
 
+def quarterly_forecast(series: DataFrame, months: int = 3, model_type: str = "auto", by=BY) -> DataFrame:
+    """Forecast the ``months`` after each series' last date with the seasonal model that suits it best.
+
+    Every series has its own cut-off, ``months`` before its last date.  Both models are fitted on the days up to it
+    and scored on those after it; the one with the lower mean absolute error, to six decimals, is fitted again on all
+    days.  Climatology wins ties, and series that are too short to be scored.  A ``model_type`` other than 'auto' is
+    used for all series.  All series are scored and fitted in the same few aggregations.
+    """
+    if model_type not in ("auto", *MODEL_TYPES):
+        raise ValueError(f"model_type is 'auto' or one of {MODEL_TYPES}, not {model_type!r}")
+    summary = series_summary(series, by)
+    cutoffs = summary.select(*by, F.add_months("last_date", -months).alias("_cutoff"))
+    dated = null_safe_join(series, cutoffs, by)
+    is_past = F.col("date") <= F.col("_cutoff")
+    errors = _forecast_errors(dated.where(is_past).drop("_cutoff"), dated.where(~is_past).drop("_cutoff"), by)
+    if model_type != "auto":
+        errors = errors.where(F.col("model_type") == model_type)
+    # 'climatology' comes first in the alphabet, so it wins ties.
+    best = errors.groupBy(*by).agg(F.min_by(F.struct("model_type", "mae"), F.struct(F.round("mae", 6), "model_type"))
+                                   .alias("_best"))
+    default = "climatology" if model_type == "auto" else model_type
+    chosen = null_safe_join(summary, best, by, "left").select(
+        *by, "last_date", "series_mean", F.coalesce("_best.model_type", F.lit(default)).alias("model_type"),
+        F.col("_best.mae").alias("backtest_mae"))
+    model = null_safe_join(fit_seasonal(series, by), chosen.select(*by, "model_type"), [*by, "model_type"])
+    days = predict_seasonal(horizon_days(chosen, "last_date", months, by), model, chosen.select(*by, "series_mean"), by)
+    return null_safe_join(days, chosen.select(*by, "model_type", "backtest_mae"), by).select(
+        *by, "date", "model_type", "predicted", "backtest_mae")
+
+
 LINEAR_TERMS = ("intercept", "day_index", "annual_sin", "annual_cos")
 
 

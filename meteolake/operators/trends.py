@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions import MEASURES, exact_mean, trend_label
+from meteolake.functions import MEASURES, exact_mean, format_two_decimals, trend_label, two_sided_p
+from meteolake.operators.joins import null_safe_join
 
 BY = ("station_id",)
 # Stands for a NULL series key where a non-NULL join key is needed; a NUL
@@ -118,3 +119,53 @@ def seasonal_change(clean: DataFrame, by=BY) -> DataFrame:
         "warming": F.col("temp_change") > 0,
         "drying": F.col("humidity_change") < 0,
     })
+
+
+def robust_yearly_trend(monthly: DataFrame, max_p: float = 0.05, by=BY) -> DataFrame:
+    """Change per year as the median of all slopes between the same months of different years.
+
+    A single odd year moves few of the slopes and so hardly moves the median.  The seasonal Mann-Kendall test tells
+    whether rising pairs outnumber falling ones by more than chance: the trend is 'stable' unless the probability is
+    below ``max_p``.  Series with no month in two years have no slope, probability or trend.
+
+    ``monthly`` holds year, month and avg_temp, so the pairs of a series grow with the square of its years only.
+    """
+    values = monthly.select(*by, "month", "year", F.round("avg_temp", 6).alias("value")).where(
+        F.abs("value") < float("inf"))
+    later = values.select(*by, "month", F.col("year").alias("_later_year"), F.col("value").alias("_later"))
+    pairs = null_safe_join(values, later, [*by, "month"]).where(F.col("_later_year") > F.col("year"))
+    change = F.col("_later") - F.col("value")
+    slopes = pairs.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.round(F.median(change / (F.col("_later_year") - F.col("year"))), 6).alias("slope"),
+        F.sum(F.signum(change)).alias("_score"))
+
+    def spread(n):
+        return n * (n - 1) * (2 * n + 5) / 18
+
+    equal = values.groupBy(*by, "month", "value").agg(F.count(F.lit(1)).alias("_equal"))
+    months = equal.groupBy(*by, "month").agg(F.sum("_equal").alias("_n"), F.sum(spread(F.col("_equal"))).alias("_ties"))
+    variance = months.groupBy(*by).agg(F.sum(spread(F.col("_n")) - F.col("_ties")).alias("_variance"))
+    scored = null_safe_join(null_safe_join(monthly.select(*by).distinct(), slopes, by, "left"), variance, by, "left")
+    score = F.col("_score")
+    z = F.when(score == 0, F.lit(0.0)).otherwise((F.abs(score) - 1) / F.sqrt("_variance"))
+    trend = F.when(F.col("p_value") < max_p, trend_label(score)).when(F.col("p_value").isNotNull(), "stable")
+    return scored.withColumn("p_value", two_sided_p(z)).select(
+        *by, F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "slope", "p_value", trend.alias("trend"))
+
+
+def yearly_insight_sentences(trend: DataFrame, extremes: DataFrame, by=BY) -> DataFrame:
+    """The first-to-last-year change and the warmest and coolest year of each series as sentences."""
+    changed = F.concat(F.lit("Temperature has "), F.col("trend"), F.lit(" by "), format_two_decimals("magnitude"),
+                       F.lit("°C from "), F.col("first_year"), F.lit(" to "), F.col("last_year"))
+    same = F.concat(F.lit("Temperature has remained stable between "), F.col("first_year"), F.lit(" and "),
+                    F.col("last_year"))
+    first = trend.select(*by, F.lit("temperature_trend").alias("insight"),
+                         F.when(F.col("trend") == "stable", same).otherwise(changed).alias("text"))
+
+    def year(kind: str):
+        return F.struct(F.lit(f"{kind}_year").alias("insight"), F.concat(
+            F.lit(f"The {kind} year was "), F.col(f"{kind}_year"), F.lit(" with an average temperature of "),
+            format_two_decimals(f"{kind}_avg_temp"), F.lit("°C")).alias("text"))
+
+    return first.unionByName(extremes.select(*by, F.inline(F.array(year("warmest"), year("coolest")))))

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import forecast
+from meteolake.operators import forecast, next_day
 from meteolake.plans.daily import daily_clean
 from meteolake.plans.sql import CLEAN_DAILY_CTE, mean
+from meteolake.session import work_dir
+from meteolake.sources import store
 
 
 def series(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.daily_series(daily_clean(spark, base_dir))
 
 
+def stored_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily series written once, for jobs that read it several times."""
+    days = series(spark, base_dir)
+    path = work_dir(spark, "daily-series")
+    days.write.parquet(path)
+    return store.read_written(spark, path, days.schema)
+
+
 SERIES_CTE = f"""{CLEAN_DAILY_CTE},
 series AS (SELECT station_id, date, {mean('avg_temp')} AS value,
                   CAST(date - DATE '1970-01-01' AS INTEGER) AS di
@@ -138,11 +149,44 @@ FROM pr GROUP BY station_id, model_type
 
 def forecast_fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the pooled least-squares calendar model."""
-    coefficients = forecast.fit_linear(series(spark, base_dir))
+    coefficients = forecast.fit_linear(stored_series(spark, base_dir))
     return forecast.linear_terms_frame(spark, coefficients)
 
 
 def forecast_months_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-month daily predictions from the pooled calendar model."""
-    s = series(spark, base_dir)
+    s = stored_series(spark, base_dir)
     return forecast.forecast_months_linear(s, forecast.fit_linear(s), months=3)
+
+
+def quarterly_forecast_run(spark: SparkSession, base_dir: str, months: int = 3, model_type: str = "auto",
+                           output_path: str | None = None) -> DataFrame:
+    """Forecast the next ``months`` per station with the seasonal model that did better lately; write and return it."""
+    found = forecast.quarterly_forecast(stored_series(spark, base_dir), months, model_type)
+    path = output_path or work_dir(spark, "quarterly-forecast")
+    found.write.mode("overwrite").parquet(path)
+    return store.read_written(spark, path, found.schema)
+
+
+def next_day_model(spark: SparkSession, base_dir: str, cutoff: str = "2022-12-31",
+                   output_path: str | None = None) -> DataFrame:
+    """Train the next-day model on days up to ``cutoff``, save it, and predict all later days with the saved model.
+
+    Below the output path stand ``model``, ``predictions`` and ``errors``, the mean absolute error of the model and of
+    repeating yesterday's value.  Without training days there is no model and no prediction.
+    """
+    path = output_path or work_dir(spark, "next-day-model")
+    days = next_day.usable_days(forecast.forecast_features(series(spark, base_dir)))
+    days.write.mode("overwrite").parquet(f"{path}/features")
+    days = store.read_written(spark, f"{path}/features", days.schema)
+    model = next_day.fit_next_day(days.where(f"date <= DATE '{cutoff}'"))
+    later = days.where(f"date > DATE '{cutoff}'")
+    if model is None:
+        found = later.where("false").selectExpr("station_id", "date", "target AS actual", "lag_1", "target AS predicted")
+    else:
+        model.write().overwrite().save(f"{path}/model")
+        found = next_day.predict_next_day(PipelineModel.load(f"{path}/model"), later)
+    found.write.mode("overwrite").parquet(f"{path}/predictions")
+    found = store.read_written(spark, f"{path}/predictions", found.schema)
+    next_day.next_day_errors(found).write.mode("overwrite").parquet(f"{path}/errors")
+    return found

@@ -30,8 +30,9 @@ DAILY_LATEST_KEY = ["station_id", "date"]
 DAILY_LATEST_ORDER = ["reported_at", *MEASURES]
 
 
-def _run(query) -> None:
-    """Wait for an availableNow query; a failure raises instead of being swallowed."""
+def run_available(writer, checkpoint_path: str) -> None:
+    """Run a stream over what is available; a failure raises instead of being swallowed."""
+    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -53,12 +54,7 @@ def store_windows(messages_stream: DataFrame, data_path: str, checkpoint_path: s
     windows are held back until the watermark passes their end.
     """
     metrics = sliding_window_stream(messages_stream, size, slide)
-    query = (metrics.writeStream.outputMode("append").format("parquet")
-             .option("path", data_path)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True)
-             .start())
-    _run(query)
+    run_available(metrics.writeStream.outputMode("append").format("parquet").option("path", data_path), checkpoint_path)
 
 
 def write_batch_table(batch: DataFrame, batch_id: int, path: str | None = None,
@@ -89,12 +85,7 @@ def database_sink(messages_stream: DataFrame, checkpoint_path: str, table_path:
     def write(batch, batch_id):
         write_batch_table(batch, batch_id, table_path, jdbc_url, table, jdbc_properties)
 
-    query = (metrics.writeStream.outputMode("append")
-             .foreachBatch(write)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True)
-             .start())
-    _run(query)
+    run_available(metrics.writeStream.outputMode("append").foreachBatch(write), checkpoint_path)
 
 
 def read_batch_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -126,12 +117,7 @@ def daily_latest_sink(messages_stream: DataFrame, table_path: str, checkpoint_pa
         store.merge_into_store(spark, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date",
                                batch_id=f"{stream_name}-{batch_id}")
 
-    query = (reports.writeStream.outputMode("append")
-             .foreachBatch(merge)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True)
-             .start())
-    _run(query)
+    run_available(reports.writeStream.outputMode("append").foreachBatch(merge), checkpoint_path)
 
 
 def read_daily_latest(spark: SparkSession, table_path: str) -> DataFrame:
