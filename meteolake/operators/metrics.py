@@ -91,7 +91,8 @@ def wind_distribution(clean: DataFrame, width: float = 5.0, by=BY) -> DataFrame:
     already aggregated bins (a handful of rows per series).
     """
     scaled = F.col("wind_speed") / F.lit(float(width))
-    bin_start = F.floor(scaled).cast("double") * F.lit(float(width))
+    nearest = F.rint(scaled)  # unlike floor, rint stays a double and so holds any speed
+    bin_start = F.when(nearest > scaled, nearest - 1).otherwise(nearest) * F.lit(float(width))
     binned = clean.withColumn("bin_start", bin_start)
     counts = binned.groupBy(*by, "bin_start").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(*by))

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 import argparse
 import sys
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteolake.operators import cleaning, metrics, trends
 from meteolake.session import build_session, work_dir
 from meteolake.sources.csv import read_daily_csv
+from meteolake.sources.store import write_parts
 
 
 @dataclass
@@ -64,11 +65,6 @@ def daily_batch_report(spark: SparkSession, csv_path: str, out_dir: str | None =
     )
 
 
-def write_report(report: DailyReport, out_dir: str) -> None:
-    for f in fields(report):
-        getattr(report, f.name).write.mode("overwrite").parquet(f"{out_dir}/{f.name}")
-
-
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_csv")
@@ -76,7 +72,7 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     spark = build_session("daily-batch-report")
     report = daily_batch_report(spark, args.input_csv, args.output_folder)
-    write_report(report, args.output_folder)
+    write_parts(report, args.output_folder)
     return 0
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meteolake.functions import add_calendar_parts, exact_mean, format_one_decimal, month_label
 from meteolake.operators import metrics
 from meteolake.operators.synthetic import synthetic_daily as build_synthetic
-from meteolake.session import read_table
+from meteolake.session import read_table, work_dir
+from meteolake.sources.store import read_written, write_parts
 
 
 def synthetic_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,5 +68,8 @@ def quarter_analysis(rows: DataFrame) -> QuarterAnalysis:
 
 
 def synthetic_quarter_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-station summary of the seeded synthetic quarter."""
-    return quarter_analysis(synthetic_daily(spark, base_dir)).summary
+    """Analyse the seeded synthetic quarter, write every part of the analysis, and return the summary per station."""
+    analysis = quarter_analysis(synthetic_daily(spark, base_dir))
+    out = work_dir(spark, "quarter-analysis")
+    write_parts(analysis, out)
+    return read_written(spark, f"{out}/summary", analysis.summary.schema)

@@ -19,7 +19,8 @@ ELEMENT_DDL = "date variant, " + ", ".join(f"{m} double" for m in MEASURES)
 
 
 def _array(body):
-    return F.get(only_value(body, "array<string>"), F.lit(0))
+    """The elements of a JSON array, each with its type, or NULL if the body is anything else."""
+    return F.get(only_value(body, "array<variant>"), F.lit(0))
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def response_readings(responses: DataFrame) -> DataFrame:
     """
     ok = responses.where(F.col("http_status") == 200).select(
         "station_id", "response_id", "requested_at", F.posexplode(_array(F.col("body"))).alias("pos", "elem"))
-    is_object = F.col("elem").rlike(r"^\s*\{")
+    is_object = F.schema_of_variant("elem").startswith("OBJECT<")
     objects = ok.where(is_object).select("station_id", "response_id", "requested_at", "pos",
-                                         F.from_json(F.col("elem"), ELEMENT_DDL).alias("e"))
+                                         F.from_json(F.to_json("elem"), ELEMENT_DDL).alias("e"))
     e = F.col("e")
     parsed = objects.select(
         "station_id", "response_id", "requested_at", "pos",

@@ -9,6 +9,7 @@ partition pruning: only the folders of the needed years are listed and read.
 from __future__ import annotations
 
 import uuid
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,19 @@ from pyspark.sql import functions as F
 from meteolake.sources.schemas import CALENDAR_COLUMNS, DAILY_COLUMNS
 
 
+def write_parts(report, out_dir: str) -> None:
+    """Write every DataFrame of a report (a dataclass) to a folder named like its field."""
+    for field in fields(report):
+        getattr(report, field.name).write.mode("overwrite").parquet(f"{out_dir}/{field.name}")
+
+
 def write_daily_store(df: DataFrame, path: str, partition_col: str = "year") -> None:
-    """Write rows partitioned by ``partition_col``, replacing only the partitions written."""
-    (df.write.mode("overwrite")
+    """Write rows partitioned by ``partition_col``, replacing only the partitions written.
+
+    Rows are brought together by partition first, so that a partition gets a few files instead of one from every
+    task; a large partition is still split between tasks.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
@@ -26,7 +37,7 @@ def write_daily_store(df: DataFrame, path: str, partition_col: str = "year") ->
 
 def append_daily_store(df: DataFrame, path: str, partition_col: str = "year") -> None:
     """Append rows to the store, partitioned by ``partition_col``."""
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    df.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def read_daily_range(spark: SparkSession, path: str, start: str, end: str,
@@ -99,7 +110,7 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, key, or
             merged = latest_per_key(current.unionByName(updates), key, order)
         else:
             merged = latest_per_key(updates, key, order)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        merged.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         wrote_staging = True
     write_daily_store(spark.read.schema(schema).parquet(staging), path, partition_col)
     if wrote_staging:

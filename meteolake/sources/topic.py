@@ -63,7 +63,8 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     copied; the key is not used.  Each payload is parsed exactly once.
     """
     extra = ["value"] if keep_value else []
-    payload = F.explode(only_value(F.col("value").cast("string"), f"struct<{PAYLOAD_DDL}>"))
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    payload = F.explode(only_value(text, f"struct<{PAYLOAD_DDL}>"))
     parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), *extra,
                              payload.alias("_payload"))
     return parsed.select("topic", "partition", "offset", "event_time", *extra,
@@ -100,15 +101,11 @@ def quarantine_reason(value: Column, v: Column) -> Column:
 def encode_messages(rows: DataFrame, columns=None) -> DataFrame:
     """Each row as one keyless message: ``key`` NULL, ``value`` a UTF-8 JSON object.
 
-    The object holds the row's non-NULL columns under their own names;
-    NaN is written as the bare token ``NaN``, as the payload format allows.
+    The object holds the row's non-NULL columns under their own names.  JSON has no number for NaN and infinity; they
+    are written as the strings "NaN", "Infinity" and "-Infinity", which a reader of numbers takes for NULL.
     """
     columns = list(columns or rows.columns)
-    doubles = [c for c, t in rows.dtypes if c in columns and t in ("double", "float")]
     text = F.to_json(F.struct(*columns))
-    if doubles:
-        pattern = '"(' + "|".join(doubles) + r')":"(NaN|Infinity|-Infinity)"'
-        text = F.regexp_replace(text, pattern, '"$1":$2')
     return rows.select(F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"))
 
 

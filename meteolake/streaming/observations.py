@@ -11,6 +11,7 @@ from meteolake.functions import MEASURES, add_calendar_parts, exact_mean, parse_
 from meteolake.sources.topic import PAYLOAD_VARIANT_DDL, decode_messages, only_value, quarantine_reason
 
 WATERMARK = "10 minutes"
+LATEST = "_latest_event_time"
 OBSERVATION_KEY = ["station_id", "date", *MEASURES, "event_time"]
 CLEAN_COLUMNS = ["station_id", "date", *MEASURES, "event_time", "year", "month", "day"]
 
@@ -44,7 +45,7 @@ def dedup_observations(clean: DataFrame) -> DataFrame:
 
 
 def window_metrics(obs: DataFrame, size: str = "10 minutes", slide: str | None = "5 minutes",
-                   by=(), with_rows: bool = False) -> DataFrame:
+                   by=(), with_rows: bool = False, with_latest: bool = False) -> DataFrame:
     """Temperature, humidity and wind metrics per event-time window.
 
     Windows are half-open and aligned to the epoch; with ``slide`` smaller
@@ -63,11 +64,13 @@ def window_metrics(obs: DataFrame, size: str = "10 minutes", slide: str | None =
     ]
     if with_rows:
         aggs.append(F.count(F.lit(1)).alias("rows"))
+    if with_latest:
+        aggs.append(F.max("event_time").alias(LATEST))
     return obs.groupBy(*by, w.alias("window")).agg(*aggs)
 
 
 def window_medians(obs: DataFrame, size: str = "10 minutes", by=("station_id",),
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, with_latest: bool = False) -> DataFrame:
     """Row count and approximate median ``avg_temp`` per tumbling window.
 
     ``percentile_approx`` keeps a bounded sketch per window (also as
@@ -76,21 +79,19 @@ def window_medians(obs: DataFrame, size: str = "10 minutes", by=("station_id",),
     return obs.groupBy(*by, F.window("event_time", size).alias("window")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("avg_temp", 0.5, accuracy).alias("median_avg_temp"),
+        *([F.max("event_time").alias(LATEST)] if with_latest else []),
     )
 
 
-def finished_windows(windows: DataFrame, obs: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Batch view of what an append-mode stream emits after one trigger over ``obs``.
+def finished_windows(windows: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Batch view of what an append-mode stream emits after one trigger over the same messages.
 
-    A window is final once the watermark (greatest event time minus the
-    delay) has reached its end; later windows are still open.  The greatest
-    event time is a scalar subquery, evaluated once.  Pass the cleaned rows
-    before repeat removal as ``obs``: they have the same greatest event time
-    and the subquery then needs no shuffle.
+    A window is final once the watermark (greatest event time minus the delay) has reached its end; later windows are
+    still open.  The greatest event time comes from the windows themselves, which are made ``with_latest``; pass them
+    as a written table, because they are read twice.
     """
-    latest = obs.select(F.max("event_time")).scalar()
-    cutoff = latest - F.make_interval(secs=F.lit(delay_seconds))
-    return windows.where(F.col("window.end") <= cutoff)
+    cutoff = windows.select(F.max(LATEST)).scalar() - F.make_interval(secs=F.lit(delay_seconds))
+    return windows.where(F.col("window.end") <= cutoff).drop(LATEST)
 
 
 def observations(messages: DataFrame) -> DataFrame:

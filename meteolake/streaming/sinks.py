@@ -113,9 +113,10 @@ def daily_latest_sink(messages_stream: DataFrame, table_path: str, checkpoint_pa
     stream_name = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:12]
 
     def merge(batch, batch_id):
-        spark = batch.sparkSession
-        store.merge_into_store(spark, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date",
+        batch.persist()  # the merge reads it several times
+        store.merge_into_store(batch.sparkSession, batch, table_path, DAILY_LATEST_KEY, DAILY_LATEST_ORDER, "date",
                                batch_id=f"{stream_name}-{batch_id}")
+        batch.unpersist()
 
     run_available(reports.writeStream.outputMode("append").foreachBatch(merge), checkpoint_path)
 

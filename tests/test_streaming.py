@@ -113,7 +113,7 @@ def test_publish_round_trip(spark, odd_dir):
                                                      for c in raw.columns[2:]])
     assert decoded.exceptAll(nan_to_null).count() == 0 and nan_to_null.exceptAll(decoded).count() == 0
     nan_text = encode_messages(spark.createDataFrame([("S", float("nan"))], "station_id string, avg_temp double"))
-    assert nan_text.first().value.decode() == '{"station_id":"S","avg_temp":NaN}'
+    assert nan_text.first().value.decode() == '{"station_id":"S","avg_temp":"NaN"}'
 
 
 def _run_stream_to_parquet(spark, df):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from meteolake.functions import exact_mean, exact_sum, numeric_text
 from meteolake.functions.dates import parse_export_date, parse_iso_date
-from meteolake.operators.metrics import station_coverage
+from meteolake.operators.metrics import station_coverage, wind_distribution
 from meteolake.operators.patterns import frost_season
 from meteolake.plans import stream
 from meteolake.sources import store
+from meteolake.sources.api import api_daily
+from meteolake.sources.csv import read_daily_csv, write_daily_csv
 from meteolake.sources.schemas import TOPIC_SCHEMA
 from meteolake.sources.topic import decode_messages, encode_messages, publish_landed
 from meteolake.streaming.observations import quarantined_messages
@@ -51,10 +54,45 @@ def test_payload_is_one_json_object(spark):
     topic = messages(spark, [GOOD, GOOD + " trailing", GOOD + GOOD, GOOD + "," + GOOD, f"[{GOOD}]",
                              GOOD.replace("1.5", '"Infinity"'), GOOD[:-1].encode() + b',"x":"\xff"}'])
     decoded = [r["avg_temp"] for r in decode_messages(topic).orderBy("offset").collect()]
-    assert decoded[:6] == [1.5, None, None, None, None, None]
+    assert decoded == [1.5, None, None, None, None, None, None]
     reasons = {r["offset"]: r["reason"] for r in quarantined_messages(topic).collect()}
-    assert {n: reasons.get(n) for n in range(6)} == {
-        0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "bad_number"}
+    assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "bad_number", 6: "not_json"}
+
+
+def test_published_messages_are_standard_json(spark):
+    rows = spark.createDataFrame([("S", float("nan"), float("inf"), None, 2.5)],
+                                 "station_id string, min_temp double, max_temp double, avg_temp double, humidity double")
+
+    def refuse(token):
+        raise ValueError(token)
+
+    message = json.loads(encode_messages(rows).first().value.decode(), parse_constant=refuse)
+    assert message == {"station_id": "S", "min_temp": "NaN", "max_temp": "Infinity", "humidity": 2.5}
+
+
+def test_an_array_element_must_itself_be_an_object(spark):
+    reading = '{"date": "2024-01-01", "avg_temp": 1.5, "min_temp": "2"}'
+    body = json.dumps([reading, 7, None, [json.loads(reading)]])[:-1] + f", {reading.replace('-01-01', '-01-02')}]"
+    responses = spark.createDataFrame([(1, "S", dt.datetime(2024, 2, 1), 200, body)],
+                                      "response_id long, station_id string, requested_at timestamp, http_status int, body string")
+    assert [(r.date, r.avg_temp, r.min_temp) for r in api_daily(responses).collect()] == [(dt.date(2024, 1, 2), 1.5, None)]
+
+
+def test_csv_text_and_numbers_come_back_as_written(spark):
+    schema = "station_id string, date string, min_temp double, max_temp double, avg_temp double, humidity double, wind_speed double"
+    rows = [(" A ", 'a "quoted", \\ part', 1.5, -1e22, float("nan"), None, 1e-7), ("two\nlines", None, 1.0, 2.0, 3.0, 4.0, 5.0)]
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_daily_csv(spark.createDataFrame(rows, schema), f"{folder}/rows")
+    assert sorted(map(str, read_daily_csv(spark, f"{folder}/rows", multi_line=True).collect())) == sorted(
+        map(str, spark.createDataFrame(rows, schema).collect()))
+    with open(f"{folder}/numbers.csv", "w") as file:
+        file.write("station_id,date,min_temp,max_temp,avg_temp,humidity,wind_speed\nA,d,45F,9d,0x1p3,1e1,+.5\n")
+    assert tuple(read_daily_csv(spark, f"{folder}/numbers.csv").first())[2:] == (None, None, None, 10.0, 0.5)
+
+
+def test_huge_wind_speeds_have_bins_of_their_own(spark):
+    clean = spark.createDataFrame([("A", v) for v in (1e20, 1e22, 4.9, 5.0, -0.1)], "station_id string, wind_speed double")
+    assert sorted(r.bin_start for r in wind_distribution(clean).collect()) == [-5.0, 0.0, 5.0, 1e20, 1e22]
 
 
 def test_dates_and_numbers_are_written_plainly(spark):
