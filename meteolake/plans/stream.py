@@ -16,7 +16,7 @@ from meteolake.session import read_table, spread_for_parallelism, table_path, wo
 from meteolake.sources import store
 from meteolake.sources.topic import decode_messages, encode_messages, publish_landed, read_landed_topic
 from meteolake.streaming import observations as obs
-from meteolake.streaming import sinks
+from meteolake.streaming import repair, sinks
 from meteolake.streaming.reconcile import reconcile_windows
 
 TOPIC_TABLE = "observation_messages"
@@ -260,6 +260,36 @@ SELECT {'start': w_start, 'end': w_end} AS window,
 FROM g""")
 
 
+def stream_store_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the windows of the observations that came in time, then bring in the late ones."""
+    out = work_dir(spark, "repaired-windows")
+    found = repair.observations_by_lateness(messages(spark, base_dir))
+    found.write.parquet(f"{out}/observations")
+    found = store.read_written(spark, f"{out}/observations", found.schema)
+    repair.store_timely_windows(found, f"{out}/windows")
+    repair.repair_windows(found, f"{out}/windows")
+    return repair.read_windows(spark, f"{out}/windows")
+
+
+STREAM_STORE_REPAIR_SQL = f"""
+WITH {DECODED_CTE},
+l AS (SELECT topic, "partition", "offset", coalesce(epoch_us(max("timestamp") OVER (
+        PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+        - epoch_us("timestamp") > 600000000, false) AS late
+      FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM observation_messages)),
+o AS (SELECT station_id, date, {', '.join(MEASURES)}, event_time, bool_and(late) AS late
+      FROM decoded JOIN l USING (topic, "partition", "offset")
+      WHERE {iso_date('date')} IS NOT NULL AND {' AND '.join(f'{m} IS NOT NULL' for m in MEASURES)} GROUP BY ALL),
+x AS (SELECT o.*, (epoch_us(event_time) // {_US5}) * {_US5} - k * {_US5} AS ws FROM o, range(0, 2) t(k))
+SELECT {{'start': make_timestamp(ws), 'end': make_timestamp(ws + {2 * _US5})}} AS window,
+       min(min_temp) AS min_temperature, max(max_temp) AS max_temperature, {mean('avg_temp')} AS avg_temperature,
+       {mean('humidity')} AS avg_humidity, {mean('wind_speed')} AS avg_wind_speed,
+       count(*) FILTER (WHERE late) AS late_observations,
+       {mean('CASE WHEN NOT late THEN avg_temp END')} AS previous_avg_temperature
+FROM x WHERE ws + {2 * _US5} <= (SELECT c FROM cutoff) GROUP BY ws
+"""
+
+
 def stream_database_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the windows stream into a table tagged with micro-batch ids; read it back."""
     out = work_dir(spark, "window-table")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import MEASURES, add_calendar_parts, exact_mean, parse_iso_date
@@ -16,15 +16,17 @@ OBSERVATION_KEY = ["station_id", "date", *MEASURES, "event_time"]
 CLEAN_COLUMNS = ["station_id", "date", *MEASURES, "event_time", "year", "month", "day"]
 
 
-def clean_messages(decoded: DataFrame) -> DataFrame:
+def clean_messages(decoded: DataFrame, *more: str) -> DataFrame:
     """Keep messages with a real yyyy-MM-dd date and all five measures; add calendar parts.
 
+    Columns named in ``more`` are kept as well.
+
     Stateless: the result does not depend on how the input is cut into
     micro-batches.  Repeats are kept here.
     """
-    d = decoded.select("station_id", parse_iso_date("date").alias("date"), *MEASURES, "event_time")
+    d = decoded.select("station_id", parse_iso_date("date").alias("date"), *MEASURES, "event_time", *more)
     ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ["date", *MEASURES]])
-    return add_calendar_parts(d.where(ok)).select(*CLEAN_COLUMNS)
+    return add_calendar_parts(d.where(ok)).select(*CLEAN_COLUMNS, *more)
 
 
 def with_event_watermark(clean: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -44,6 +46,17 @@ def dedup_observations(clean: DataFrame) -> DataFrame:
     return clean.dropDuplicates(OBSERVATION_KEY)
 
 
+def metric_aggregates() -> list[Column]:
+    """The five metrics of a window."""
+    return [
+        F.min("min_temp").alias("min_temperature"),
+        F.max("max_temp").alias("max_temperature"),
+        exact_mean("avg_temp").alias("avg_temperature"),
+        exact_mean("humidity").alias("avg_humidity"),
+        exact_mean("wind_speed").alias("avg_wind_speed"),
+    ]
+
+
 def window_metrics(obs: DataFrame, size: str = "10 minutes", slide: str | None = "5 minutes",
                    by=(), with_rows: bool = False, with_latest: bool = False) -> DataFrame:
     """Temperature, humidity and wind metrics per event-time window.
@@ -55,13 +68,7 @@ def window_metrics(obs: DataFrame, size: str = "10 minutes", slide: str | None =
     stream was cut into micro-batches, and stream and batch results agree.
     """
     w = F.window("event_time", size, slide) if slide and slide != size else F.window("event_time", size)
-    aggs = [
-        F.min("min_temp").alias("min_temperature"),
-        F.max("max_temp").alias("max_temperature"),
-        exact_mean("avg_temp").alias("avg_temperature"),
-        exact_mean("humidity").alias("avg_humidity"),
-        exact_mean("wind_speed").alias("avg_wind_speed"),
-    ]
+    aggs = metric_aggregates()
     if with_rows:
         aggs.append(F.count(F.lit(1)).alias("rows"))
     if with_latest:
@@ -116,34 +123,40 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
                          quarantine_reason(F.col("value"), F.col("_v")).alias("reason"))
 
 
-def late_message_audit(messages: DataFrame, delay_seconds: int = 600,
-                       offsets_per_block: int = 100_000) -> DataFrame:
-    """Per station (message key as UTF-8): messages, late messages and the greatest lateness.
+def with_lateness(messages: DataFrame, time_col: str, offsets_per_block: int = 100_000) -> DataFrame:
+    """The distinct messages with ``lateness``: seconds behind the latest time at a lower offset of their partition.
 
-    A message is late when its timestamp lies more than ``delay_seconds``
-    behind the greatest timestamp of the lower offsets of its topic
-    partition.  That running maximum is a prefix scan.  It is done in blocks
+    That running maximum is a prefix scan.  It is done in blocks
     of ``offsets_per_block`` offsets: a window gives the maximum within each
     block, a small aggregate gives each block's maximum, and a window over
     the block maxima carries the earlier blocks' maximum forward.  No window
     partition holds more than one block, however large a topic partition is.
     """
-    base = (messages.dropDuplicates(["topic", "partition", "offset"])
-         .select("topic", "partition", "offset", "timestamp",
-                 F.col("key").cast("string").alias("station_id"))
-         .withColumn("_block", F.floor(F.col("offset") / F.lit(offsets_per_block))))
+    base = messages.dropDuplicates(["topic", "partition", "offset"]).withColumn(
+        "_block", F.floor(F.col("offset") / F.lit(offsets_per_block)))
     part = ["topic", "partition"]
     before = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    m = base.withColumn("_in_block", F.max("timestamp").over(before))
-    blocks = base.groupBy(*part, "_block").agg(F.max("timestamp").alias("_block_max"))
+    m = base.withColumn("_in_block", F.max(time_col).over(before))
+    blocks = base.groupBy(*part, "_block").agg(F.max(time_col).alias("_block_max"))
     earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_block", F.max("_block_max").over(earlier).alias("_earlier"))
-    m = m.join(blocks, [*part, "_block"], "left")
     prior = F.greatest(F.col("_in_block"), F.col("_earlier"))
-    lateness = (F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
-    m = m.withColumn("_lateness", lateness).withColumn("_late", F.col("_lateness") > delay_seconds)
-    return m.groupBy("station_id").agg(
+    lateness = (F.unix_micros(prior) - F.unix_micros(F.col(time_col))) / F.lit(1e6)
+    return m.join(blocks, [*part, "_block"], "left").withColumn("lateness", lateness).drop(
+        "_block", "_in_block", "_earlier")
+
+
+def late_message_audit(messages: DataFrame, delay_seconds: int = 600) -> DataFrame:
+    """Per station (message key as UTF-8): messages, late messages and the greatest lateness.
+
+    A message is late when its timestamp lies more than ``delay_seconds``
+    behind the greatest timestamp of the lower offsets of its topic
+    partition.
+    """
+    keyed = messages.select("topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("station_id"))
+    late = F.col("lateness") > delay_seconds
+    return with_lateness(keyed, "timestamp").groupBy("station_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("_late")).alias("late_messages"),
-        F.max(F.when(F.col("_late"), F.col("_lateness"))).alias("max_lateness_seconds"),
+        F.count_if(late).alias("late_messages"),
+        F.max(F.when(late, F.col("lateness"))).alias("max_lateness_seconds"),
     )
