@@ -18,6 +18,11 @@ def split_lines(text_col: str) -> Column:
     return F.split(whole_text(text_col), "\n", -1)
 
 
+def text_hash(text_col: str) -> Column:
+    """Tells the texts of rows that share an id apart."""
+    return F.xxhash64(whole_text(text_col))
+
+
 def line_key(line: Column) -> Column:
     """A line without ASCII white space at both ends and with A-Z in lower case."""
     return fold_ascii(F.btrim(line, F.lit(ASCII_SPACE)))
@@ -27,31 +32,34 @@ def drop_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  min_length: int = 1) -> DataFrame:
     """Mark every line whose key occurs in at least ``min_docs`` documents.
 
-    Returns doc_id, n_dropped and ``dropped``, a map from word number to 64-bit word in which bit ``p % 64`` of word
+    Returns doc_id, text_hash, n_dropped and ``dropped``, a map from word number to 64-bit word in which bit ``p % 64`` of word
     ``p div 64`` is set if line ``p`` goes.  Only words with a set bit are stored, and only documents that lose a
     line have a row.
 
     Keys shorter than ``min_length`` characters are never dropped.  A line that repeats within a document counts
-    once for it.  Rows that share an id count as one document; rows with a NULL id are ignored here and so keep
+    once for it.  A document is known by its id and its text, so rows that repeat both count
+    once and rows that share only the id are kept apart; rows with a NULL id are ignored here and so keep
     all their lines.  Other columns of the input are ignored.
     """
+    document = ["doc_id", "text_hash"]
     lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.posexplode(split_lines(text_col)).alias("pos", "line"))
-    keys = lines.select("doc_id", "pos", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_length)
+        F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"),
+        F.posexplode(split_lines(text_col)).alias("pos", "line"))
+    keys = lines.select("doc_id", "text_hash", "pos", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_length)
     # Two hashes with different seeds make 128 bits.
     hashed = stored(keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"),
-                                "doc_id", "pos"), "line-hashes")
+                                "doc_id", "text_hash", "pos"), "line-hashes")
 
-    ordered = hashed.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
-    in_document = Window.partitionBy("h1", "h2", "doc_id").orderBy("pos")
+    ordered = hashed.repartitionByRange("h1", "h2", *document).sortWithinPartitions("h1", "h2", *document, "pos")
+    in_document = Window.partitionBy("h1", "h2", *document).orderBy("pos")
     first_in_document = ordered.withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
     common = stored(first_in_document.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n_docs"))
                     .where(F.col("n_docs") >= min_docs).select("h1", "h2"), "common-lines")
 
     words = (hashed.join(common, ["h1", "h2"], "left_semi")
-             .groupBy("doc_id", F.expr("pos div 64").cast("int").alias("word"))
+             .groupBy(*document, F.expr("pos div 64").cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits")))
-    return words.groupBy("doc_id").agg(
+    return words.groupBy(*document).agg(
         F.sum(F.bit_count("bits")).alias("n_dropped"),
         F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
@@ -66,9 +74,10 @@ def without_dropped_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "do
     highest = F.array_max(F.map_keys("dropped"))
     words = F.transform(F.sequence(F.lit(0), highest),
                         lambda w: F.coalesce(F.try_element_at("dropped", w), F.lit(0).cast("long")))
-    marks = bitmaps.select(F.col("doc_id").alias("_marked_id"), words.alias("_marked_words"),
+    marks = bitmaps.select(F.col("doc_id").alias("_marked_id"), F.col("text_hash").alias("_marked_text"), words.alias("_marked_words"),
                            F.col("n_dropped").alias("_marked_count"))
-    joined = docs.join(marks, docs[id_col] == marks["_marked_id"], "left")
+    joined = docs.join(marks, (docs[id_col] == marks["_marked_id"]) & (text_hash(text_col) == marks["_marked_text"]),
+                       "left")
 
     def stays(_, pos):
         word = F.get(F.col("_marked_words"), F.shiftright(pos, 6))

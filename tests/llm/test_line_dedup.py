@@ -65,3 +65,10 @@ def test_a_null_text_stays_null(spark):
     docs = frame(spark, [(1, None), (None, "a"), (2, "a"), (3, "a")])
     kept = without_dropped_lines(docs, drop_bitmaps(docs, min_docs=2))
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == [(1, None), (2, ""), (3, ""), (None, "a")]
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(n, f"shared\nline {n}") for n in range(10)] + [(99, "shared\nown"), (99, "precious\nshared")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = without_dropped_lines(docs, drop_bitmaps(docs, min_docs=10))
+    assert sorted(r.text for r in kept.where("doc_id = 99").collect()) == ["own", "precious"]
