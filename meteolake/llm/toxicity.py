@@ -62,17 +62,17 @@ def _text_features(text: str, hits: _TokenHits) -> set[int]:
     return set().union(*map(hits.__getitem__, set(text.lower().split())))
 
 
-def fit_risk(rows: list[np.ndarray], positive: np.ndarray, prior: float, steps: int = 400,
+def fit_risk(rows: list[np.ndarray], positive: np.ndarray, prior: float, start: np.ndarray, steps: int = 400,
              rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Fit a linear classifier by the non-negative risk for positive and unlabelled rows.
 
-    ``rows`` holds the feature numbers of each row, counted from 0.  Returns the weights and the bias.
+    ``rows`` holds the feature numbers of each row, counted from 0, and ``start`` the weights to begin with, towards
+    which they are held.  Returns the weights and the bias.
     """
     sizes = np.array([len(r) for r in rows])
     row_of, columns = np.repeat(np.arange(len(rows)), sizes), np.concatenate(rows).astype(np.int64)
-    n_features = int(columns.max()) + 1 if len(columns) else 0
-    params = np.zeros(n_features + 1)
-    params[-1] = np.log(prior / (1 - prior))
+    n_features = len(start)
+    params = np.append(start, np.log(prior / (1 - prior)))
     mean, square = np.zeros_like(params), np.zeros_like(params)
     share_positive = positive / positive.sum()
     share_unlabelled = ~positive / (~positive).sum()
@@ -87,65 +87,92 @@ def fit_risk(rows: list[np.ndarray], positive: np.ndarray, prior: float, steps:
         else:
             slope = -negative_slope  # the classifier has begun to memorise: step back
         gradient = np.append(np.bincount(columns, weights=slope[row_of], minlength=n_features), slope.sum())
-        gradient[:-1] += decay * params[:-1]
+        gradient[:-1] += decay * (params[:-1] - start)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
         params -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     return params[:-1], float(params[-1])
 
 
+def feature_counts(docs: DataFrame, toxic_ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """bucket, n_toxic and n_docs: how many confirmed toxic texts and how many texts of all have each feature.
+
+    Features are those of ``token_features``, over whole texts and all rows.
+    """
+    words = F.filter(F.array_distinct(F.split(F.lower(whole_text(text_col)), r"\P{L}+")), lambda w: w != "")
+    starts = [F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+              for n in _PREFIXES]
+    buckets = F.array_distinct(F.transform(F.concat("words", *starts), lambda name: F.crc32(name) % N_BUCKETS))
+    found = docs.join(toxic_ids, id_col, "left").select("is_toxic", words.alias("words")).select(
+        "is_toxic", F.explode(buckets).alias("bucket"))
+    return found.groupBy("bucket").agg(F.count("is_toxic").alias("n_toxic"), F.count(F.lit(1)).alias("n_docs"))
+
+
+def choose_features(counts: DataFrame, n_toxic: int, n_docs: int, min_z: float, min_docs: int,
+                    min_ratio: float) -> dict[int, float]:
+    """Features that speak for toxicity, with the logarithm of how much more frequent they are in toxic texts."""
+    in_toxic, in_any = F.col("n_toxic") / n_toxic, F.col("n_docs") / n_docs
+    pooled = (F.col("n_toxic") + F.col("n_docs")) / (n_toxic + n_docs)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_docs))
+    chosen = counts.where((F.col("n_toxic") >= min_docs) & (in_toxic >= min_ratio * in_any)
+                          & (in_toxic - in_any >= min_z * error))
+    # At most one row for each of the N_BUCKETS buckets.
+    return {r.bucket: r.ratio for r in chosen.select("bucket", F.log(in_toxic / in_any).alias("ratio")).collect()}
+
+
 def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float | None = None, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic", max_positive: int = 4000,
-                 max_unlabelled: int = 8000, min_z: float = 5.0,
-                 min_docs: int = 5) -> ToxicityModel:
-    """Train on a sample of about ``max_positive`` confirmed toxic texts and ``max_unlabelled`` texts of ``docs``.
+                 max_unlabelled: int = 8000, min_z: float = 5.0, min_docs: int = 5,
+                 min_ratio: float = 2.0) -> ToxicityModel:
+    """Learn which features speak for toxicity from all texts, and their weights from a sample.
 
     ``confirmed`` holds ids and labels; label 1 confirms that a text is toxic.  ``prior`` is the share of toxic
     texts in ``docs``; by default it is taken to be the share of label 1 among the labels that are not NULL.
-    Features enter if they are more frequent in toxic than in unlabelled texts by ``min_z`` standard errors, and
-    occur in at least ``min_docs`` of the toxic ones.
+
+    Features are counted over all confirmed toxic texts and all of ``docs``.  They enter if they are ``min_ratio``
+    times as frequent in toxic texts, by at least ``min_z`` standard errors, and occur in ``min_docs`` of them.  Their
+    weights start from these counts and are fitted on about ``max_positive`` confirmed toxic texts and
+    ``max_unlabelled`` texts of ``docs``; a word too rare for the sample keeps the weight that its counts give it.
     Without any confirmed text the model scores every text alike, near 0.
     """
     labels = confirmed.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    n_labels, n_toxic = labels.agg(F.count(F.lit(1)), F.count_if(F.col(label_col) == 1)).first()
-    n_docs = docs.count()
-    if not n_toxic or not n_docs:
+    toxic_ids = labels.where(F.col(label_col) == 1).select(id_col, F.lit(True).alias("is_toxic")).distinct()
+    n_labels, n_positive = labels.agg(F.count(F.lit(1)), F.count_if(F.col(label_col) == 1)).first()
+    texts = docs.select(id_col, text_col)
+    n_docs, n_toxic = texts.select(id_col).join(toxic_ids, id_col, "left").agg(
+        F.count(F.lit(1)), F.count("is_toxic")).first()
+    if not n_toxic:
         return ToxicityModel()
-    prior = min(0.5, max(1e-4, n_toxic / n_labels if prior is None else prior))
+    prior = min(0.5, max(1e-4, n_positive / n_labels if prior is None else prior))
+    ratios = choose_features(feature_counts(texts, toxic_ids, id_col, text_col), n_toxic, n_docs, min_z, min_docs,
+                             min_ratio)
 
     def part(ids: DataFrame, size: int, wanted: int) -> DataFrame:
         chance = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < min(1.0, wanted / size) * (1 << 20)
         return ids.where(chance).select(F.col(id_col).alias("sample_id"))
 
-    sample = (part(labels.where(F.col(label_col) == 1), n_toxic, max_positive).withColumn("positive", F.lit(True))
+    sample = (part(toxic_ids, n_toxic, max_positive).withColumn("positive", F.lit(True))
               .unionByName(part(docs, n_docs, max_unlabelled).withColumn("positive", F.lit(False))))
-    texts = docs.select(id_col, whole_text(text_col).alias("_text")).join(
+    sampled = docs.select(id_col, F.make_valid_utf8(whole_text(text_col)).alias("_text")).join(
         F.broadcast(sample), F.col(id_col) == F.col("sample_id")).select("positive", "_text")
+    number = {bucket: n for n, bucket in enumerate(sorted(ratios))}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = _TokenHits(None)
+        hits = _TokenHits(number)
         for batch in small_batches(batches):
-            found = pa.array([_text_features(t.as_py(), hits) for t in batch.column(1)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["positive", "features"])
+            found = [[number[f] for f in _text_features(t.as_py(), hits)] for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))],
+                                             ["positive", "features"])
 
-    table = texts.mapInArrow(scan, "positive boolean, features array<int>").toArrow()
+    table = sampled.mapInArrow(scan, "positive boolean, features array<int>").toArrow()
     positive = table["positive"].to_numpy(zero_copy_only=False).astype(bool)
     if not positive.any() or positive.all():
         return ToxicityModel()
-    features = table["features"].combine_chunks()
-    values, sizes = features.flatten().to_numpy(), features.value_lengths().to_numpy()
-    from_positive = np.repeat(positive, sizes)
-    n_p, n_u = positive.sum(), (~positive).sum()
-    in_toxic = np.bincount(values[from_positive], minlength=N_BUCKETS) / n_p
-    in_any = np.bincount(values[~from_positive], minlength=N_BUCKETS) / n_u
-    pooled = np.clip((in_toxic * n_p + in_any * n_u) / (n_p + n_u), 1e-9, 1 - 1e-9)
-    z = (in_toxic - in_any) / np.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u))
-    chosen = np.nonzero((z >= min_z) & (in_toxic * n_p > min_docs - 0.5))[0]
-    number = np.full(N_BUCKETS, -1)
-    number[chosen] = np.arange(len(chosen))
-    columns = np.split(number[values], np.cumsum(sizes)[:-1])
-    weights, bias = fit_risk([c[c >= 0] for c in columns], positive, prior)
-    return ToxicityModel(bias, {int(b): float(w) for b, w in zip(chosen, weights)})
+    rows = [np.array(f, dtype=np.int64) for f in table["features"].to_pylist()]
+    # A word and its beginnings say the same thing, so they share the weight.
+    start = np.array([ratios[bucket] for bucket in number]) / (1 + len(_PREFIXES))
+    weights, bias = fit_risk(rows, positive, prior, start)
+    return ToxicityModel(bias, dict(zip(number, weights.tolist())))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",

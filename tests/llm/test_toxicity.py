@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from meteolake.llm.toxicity import fit_risk, fit_toxicity, toxicity_scores
+from meteolake.llm.toxicity import feature_counts, fit_risk, fit_toxicity, token_features, toxicity_scores
 
 DOCS = "doc_id long, text string, toxic string, score string, positive string"
 BAD = ["grumbleworm", "snotgoblin", "dunderhead", "muckspout"]
@@ -57,6 +57,31 @@ def test_unlabelled_toxic_rows_do_not_count_as_harmless():
     rows = [np.flatnonzero(np.append(rng.random(3) < (0.9 if t else 0.02), rng.random(3) < 0.5)) for t in toxic]
     confirmed = np.arange(2000) < 150
     prior = 450 / 1850
-    weights, bias = fit_risk(rows, confirmed, prior)
+    weights, bias = fit_risk(rows, confirmed, prior, np.zeros(6))
     predicted = np.array([weights[r].sum() + bias > 0 for r in rows])
     assert (predicted == toxic)[150:].mean() > 0.97
+
+
+def test_a_word_too_rare_for_the_sample_is_learned_from_all_texts(spark):
+    docs, labels = made_up(spark, 4000)
+    rare = [(10_000 + i, f"wordaa wordab fizzlewart wordac{chr(97 + i)}", "t", "s", "p") for i in range(12)]
+    more = spark.createDataFrame([(r[0], 1, "x") for r in rare], "doc_id long, toxic int, text string")
+    model = fit_toxicity(docs.union(spark.createDataFrame(rare, DOCS)), labels.union(more), max_positive=40,
+                         max_unlabelled=300)
+    odd = spark.createDataFrame([(1, "wordba fizzlewart wordbb", *"tsp"), (2, "wordba wordbb", *"tsp")], DOCS)
+    scores = {r["doc_id"]: r["score"] for r in toxicity_scores(odd, model).collect()}
+    assert scores[1] > 0.3 > 0.1 > scores[2]
+
+
+def test_feature_counts_match_the_features_of_each_token(spark):
+    texts = {1: "Ärger, ärger! don't anger42angered", 2: None, 3: "x anger", 4: "ANGERS"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    toxic = spark.createDataFrame([(1, True)], "doc_id long, is_toxic boolean")
+    expected = {}
+    for doc_id, text in texts.items():
+        for bucket in set().union(*map(token_features, (text or "").lower().split())):
+            known = expected.setdefault(bucket, [0, 0])
+            known[0] += doc_id == 1
+            known[1] += 1
+    found = {r.bucket: [r.n_toxic, r.n_docs] for r in feature_counts(docs, toxic, "doc_id", "text").collect()}
+    assert found == expected
