@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import stored
+from meteolake.llm.byte_bpe import SPLIT_PATTERN, parse_ranks
+from meteolake.llm.common import small_batches, stored, whole_text
+from meteolake.session import spread_for_parallelism
 
 SEQUENCE_SIZES = (1024, 2048, 4096, 8192)
 
@@ -19,6 +23,26 @@ def sequence_cost(size: int) -> float:
     return size + size * size / 65536
 
 
+def token_lengths(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id and n_tokens, the number of byte-level BPE tokens of every whole text.
+
+    A NULL or empty text has none.  Rows that repeat are counted each, and other columns are ignored.
+    """
+    with open(ranks_path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.make_valid_utf8(whole_text(text_col)).alias("text"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = tiktoken.Encoding("lengths", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks.value),
+                                   special_tokens={}).encode_to_numpy
+        for batch in small_batches(batches):
+            lengths = [len(encode(text.as_py(), disallowed_special=())) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return spread_for_parallelism(texts).mapInArrow(scan, f"doc_id {id_type}, n_tokens long")
+
+
 def _fill(room: int, waiting: Counter, present: int) -> int:
     """Tokens that the waiting items put into a room if the longest that still fits always goes first.
 
@@ -77,7 +101,7 @@ def pack_sequences(docs: DataFrame, length: Column, id_col: str = "doc_id", size
     Returns one row per piece of a document: doc_id, start (its first token in the document), length, bin_id,
     bin_offset and bin_size.  Documents longer than the largest size are cut into pieces; none is dropped.
 
-    Documents are dealt by hash into shards of about ``shard_rows`` pieces that are packed independently, which
+    Pieces are numbered and dealt by hash into shards of about ``shard_rows`` pieces that are packed independently, which
     costs at most a few open bins per shard.  NULL and negative lengths count as 0; documents without tokens have
     one piece of length 0.  Rows that repeat an id are packed each; an empty table gives an empty result.
     """
@@ -86,10 +110,11 @@ def pack_sequences(docs: DataFrame, length: Column, id_col: str = "doc_id", size
     counted = docs.select(F.col(id_col).alias("doc_id"), tokens.alias("tokens"))
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(largest).cast("long"))
     pieces = stored(counted.select("doc_id", "tokens", F.explode(starts).alias("start"))
-                    .select("doc_id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(largest)).alias("length")),
+                    .select("doc_id", "start", F.least(F.col("tokens") - F.col("start"), F.lit(largest)).alias("length"),
+                            F.monotonically_increasing_id().alias("number")),
                     "packing-pieces")
     n_shards = -(-pieces.count() // shard_rows) or 1
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_shards)))
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(n_shards)))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])

@@ -15,7 +15,7 @@ from meteolake.llm.byte_bpe import decode_ids, encode_texts, installed_ranks
 from meteolake.llm.embedding_dedup import similar_vectors
 from meteolake.llm.exact_dedup import exact_duplicates
 from meteolake.llm.line_dedup import drop_bitmaps, split_lines, without_dropped_lines
-from meteolake.llm.packing import pack_sequences
+from meteolake.llm.packing import pack_sequences, token_lengths
 from meteolake.llm.quality import fit_quality, quality_scores
 from meteolake.llm.simhash import simhash_groups
 from meteolake.llm.token_alignment import align_tokens
@@ -80,7 +80,7 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents packed into training sequences by their byte-level BPE tokens: see ``pack_sequences``."""
-    return pack_sequences(encode_texts(read_table(spark, sf_dir, "documents"), installed_ranks()), F.col("n_tokens"))
+    return pack_sequences(token_lengths(read_table(spark, sf_dir, "documents"), installed_ranks()), F.col("n_tokens"))
 
 
 def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

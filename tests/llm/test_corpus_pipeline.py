@@ -63,3 +63,12 @@ def test_odd_and_empty_tables(spark, odd_dir, sf_tiny, ranks_path):
     for table in ("documents", "labels"):
         read_table(spark, sf_tiny, table).limit(0).write.mode("overwrite").parquet(f"{root}/{table}.parquet")
     assert corpus_pipeline.run(spark, root).collect() == []
+
+
+def test_columns_with_names_that_stages_use_are_kept(spark, sf_tiny):
+    docs = read_table(spark, sf_tiny, "documents").withColumns({n: F.lit(n) for n in ("_key", "key", "digest", "row", "copy_id")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_tiny)
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select("_key", "key", "digest", "row", "copy_id").distinct().collect()] == [
+            ("_key", "key", "digest", "row", "copy_id")]

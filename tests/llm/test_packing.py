@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from meteolake.llm.packing import SEQUENCE_SIZES, best_fit, pack_sequences
+from meteolake.llm.byte_bpe import encode_texts
+from meteolake.llm.packing import SEQUENCE_SIZES, best_fit, pack_sequences, token_lengths
 
 SCHEMA = "doc_id long, n long, shard string, start string, length string, tokens string"
 
@@ -61,3 +62,17 @@ def test_items_over_half_of_the_smallest_size_share_larger_bins():
 
 def test_empty_table(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA), F.col("n")).collect() == []
+
+
+def test_token_lengths_match_the_encoder(spark, ranks_path):
+    texts = ["one two", "", None, "naïve 日本語 <|endoftext|>", "x" * 5000, "one two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lengths = {r.doc_id: r.n_tokens for r in token_lengths(docs, ranks_path).collect()}
+    assert lengths == {r.doc_id: r.n_tokens for r in encode_texts(docs, ranks_path).collect()}
+    assert lengths[1] == lengths[2] == 0
+
+
+def test_documents_without_an_id_are_dealt_over_all_shards(spark):
+    docs = spark.createDataFrame([(None, 5)] * 400, "doc_id long, n long")
+    packed = pack_sequences(docs, F.col("n"), shard_rows=50)
+    assert packed.select((F.col("bin_id") / (1 << 32)).cast("int")).distinct().count() == 8
