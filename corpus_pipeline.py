@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.byte_bpe import encode_texts, installed_ranks
+from meteolake.llm.byte_bpe import installed_ranks
 from meteolake.llm.common import stored, whole_text
 from meteolake.llm.line_dedup import drop_bitmaps, without_dropped_lines
-from meteolake.llm.packing import pack_sequences
+from meteolake.llm.packing import pack_sequences, token_lengths
 from meteolake.llm.quality import fit_quality, quality_scores
 from meteolake.llm.simhash import simhash_groups
 from meteolake.llm.toxicity import fit_toxicity, toxicity_scores
@@ -29,15 +29,16 @@ def content_key(*columns: str) -> Column:
 
 def without_rejected(docs: DataFrame, key: Column, rejected: DataFrame, name: str) -> DataFrame:
     """The documents whose key is not among the ``doc_id`` values of ``rejected``."""
-    keys = stored(rejected.select(F.col("doc_id").alias("_key")).distinct(), name)
-    return docs.withColumn("_key", key).join(keys, "_key", "left_anti").select(*docs.columns)
+    keys = stored(rejected.select(F.col("doc_id").alias("key")).distinct(), name)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("row_key"))
+    return rows.join(keys, F.col("row_key") == F.col("key"), "left_anti").select("row.*")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.7 or more, also rows that repeat or have a NULL id."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     key = content_key("text")
-    scores = toxicity_scores(docs.withColumn("_key", key), model, id_col="_key")
+    scores = toxicity_scores(docs.select(key.alias("key"), "text"), model, id_col="key")
     return without_rejected(docs, key, scores.where(F.col("score") >= TOXIC_FROM), "toxic-keys")
 
 
@@ -45,13 +46,17 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a quality score below 0.3, also rows that repeat or have a NULL id."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     key = content_key("text", "source", "lang")
-    scores = quality_scores(docs.withColumn("_key", key), model, host=F.col("source"), path=F.col("lang"),
-                            id_col="_key")
+    scores = quality_scores(docs.select(key.alias("key"), "text", "source", "lang"), model, host=F.col("source"),
+                            path=F.col("lang"), id_col="key")
     return without_rejected(docs, key, scores.where(F.col("score") < POOR_BELOW), "poor-keys")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that ten or more documents share, and count the characters again."""
+    """Take lines out that ten or more documents share, and count the characters again.
+
+    Repeated rows count once and rows that share only an id are kept apart.  Documents without an id or text stay as
+    they are, and an empty table stays empty.
+    """
     kept = without_dropped_lines(docs, drop_bitmaps(docs, min_docs=10, min_length=1))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -63,17 +68,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id",
                    F.sha2(whole_text("text"), 256).alias("digest"))
-    keyed = docs.withColumn("_key", key)
-    groups = simhash_groups(keyed, id_col="_key", shingle_words=3, max_bits=2)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    groups = simhash_groups(keyed.select("key", "row.text"), id_col="key", shingle_words=3, max_bits=2)
     copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.*")).distinct()
     copies = stored(copies.select("digest", F.col("doc_id").alias("copy_id")), "near-duplicate-keys")
-    same = (F.col("_key.digest") == F.col("digest")) & F.col("_key.doc_id").eqNullSafe(F.col("copy_id"))
-    return keyed.join(copies, same, "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
+    same = (F.col("key.digest") == F.col("digest")) & F.col("key.doc_id").eqNullSafe(F.col("copy_id"))
+    return keyed.join(copies, same, "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents that are left into training sequences by their byte-level BPE tokens."""
-    return pack_sequences(encode_texts(docs, installed_ranks()), F.col("n_tokens"))
+    """Pack the documents that are left into training sequences by their byte-level BPE tokens.
+
+    Empty and NULL texts and rows that repeat get places of their own; an empty table gives no sequences.
+    """
+    return pack_sequences(token_lengths(docs, installed_ranks()), F.col("n_tokens"))
 
 
 STAGES = [
