@@ -103,7 +103,8 @@ def feature_counts(docs: DataFrame, toxic_ids: DataFrame, id_col: str, text_col:
     starts = [F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
               for n in _PREFIXES]
     buckets = F.array_distinct(F.transform(F.concat("words", *starts), lambda name: F.crc32(name) % N_BUCKETS))
-    found = docs.join(toxic_ids, id_col, "left").select("is_toxic", words.alias("words")).select(
+    # A merge join at every size: the toxic ids grow with the labels, so they are not to be broadcast.
+    found = docs.join(toxic_ids.hint("merge"), id_col, "left").select("is_toxic", words.alias("words")).select(
         "is_toxic", F.explode(buckets).alias("bucket"))
     return found.groupBy("bucket").agg(F.count("is_toxic").alias("n_toxic"), F.count(F.lit(1)).alias("n_docs"))
 
