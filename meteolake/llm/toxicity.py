@@ -132,8 +132,8 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float | None = No
 
     Features are counted over all confirmed toxic texts and all of ``docs``.  They enter if they are ``min_ratio``
     times as frequent in toxic texts, by at least ``min_z`` standard errors, and occur in ``min_docs`` of them.  Their
-    weights start from these counts and are fitted on about ``max_positive`` confirmed toxic texts and
-    ``max_unlabelled`` texts of ``docs``; a word too rare for the sample keeps the weight that its counts give it.
+    weights are fitted on about ``max_positive`` confirmed toxic texts and ``max_unlabelled`` texts of ``docs``; those
+    of words too rare for the sample start from the counts.
     Without any confirmed text the model scores every text alike, near 0.
     """
     labels = confirmed.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -170,8 +170,10 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float | None = No
     if not positive.any() or positive.all():
         return ToxicityModel()
     rows = [np.array(f, dtype=np.int64) for f in table["features"].to_pylist()]
-    # A word and its beginnings say the same thing, so they share the weight.
-    start = np.array([ratios[bucket] for bucket in number]) / (1 + len(_PREFIXES))
+    # Only features that the sample hardly holds keep what their counts say.  A word and its beginnings share it.
+    in_sample = np.bincount(np.concatenate([r for r, p in zip(rows, positive) if p]), minlength=len(number))
+    from_counts = np.array([ratios[bucket] for bucket in number]) / (1 + len(_PREFIXES))
+    start = np.where(in_sample < min_docs, from_counts, 0.0)
     weights, bias = fit_risk(rows, positive, prior, start)
     return ToxicityModel(bias, dict(zip(number, weights.tolist())))
 
