@@ -42,9 +42,10 @@ def drop_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     all their lines.  Other columns of the input are ignored.
     """
     document = ["doc_id", "text_hash"]
-    lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"),
-        F.posexplode(split_lines(text_col)).alias("pos", "line"))
+    # Hashed before the lines are spread: beside the generator the whole text would be hashed again for each line.
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"), split_lines(text_col).alias("lines"))
+    lines = texts.select(*document, F.posexplode("lines").alias("pos", "line"))
     keys = lines.select("doc_id", "text_hash", "pos", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_length)
     # Two hashes with different seeds make 128 bits.
     hashed = stored(keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.col("key")).alias("h2"),
