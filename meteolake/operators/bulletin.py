@@ -1,11 +1,11 @@
-"""Monthly climate figures from the archive export: departures from normal, and gusts."""
+"""Monthly climate figures from the archive export: departures from normal, gusts and snow."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions import exact_mean, parse_export_date
+from meteolake.functions import exact_mean, exact_sum, numeric_text, parse_export_date
 from meteolake.operators.cleaning import clean_station, export_to_daily
 from meteolake.operators.profile import precipitation_patterns
 
@@ -58,3 +58,20 @@ def gust_extremes(export: DataFrame) -> DataFrame:
     open_bound = F.col("max_gust").isNull() | (F.col("bound") > F.col("max_gust"))
     return months.select("station_id", "year", "month", "max_gust", F.col("g.date").alias("gust_date"),
                          F.col("g.direction").alias("direction_deg"), F.when(open_bound, F.col("bound")).alias("gust_below"))
+
+
+def snow_summary(export: DataFrame) -> DataFrame:
+    """Per station and month: snowfall in total, its days and its largest daily amount, and snow on the ground.
+
+    A day counts once, with the highest of its values, however often its row repeats.  A missing value is never taken
+    for 0: without any snowfall value the total and the largest amount are NULL, without any depth the depth is.
+    """
+    days = export.select(
+        F.col("climate_id").alias("station_id"), parse_export_date("date_time").alias("date"),
+        numeric_text("total_snow_cm").alias("snow"), numeric_text("snow_on_grnd_cm").alias("depth"),
+    ).where(F.col("date").isNotNull()).groupBy("station_id", "date").agg(
+        F.max("snow").alias("snow"), F.max("depth").alias("depth"))
+    return days.groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count("snow").alias("days_measured"), exact_sum("snow").alias("total_snow"),
+        F.count_if(F.col("snow") > 0).alias("snow_days"), F.max("snow").alias("max_daily_snow"),
+        F.max("depth").alias("max_depth"), F.count_if(F.col("depth") > 0).alias("cover_days"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.operators import bulletin, cleaning, history, metrics, neighbours, trends
+from meteolake.operators import bulletin, cleaning, heat_waves, history, metrics, neighbours, patterns, trends
 from meteolake.plans.daily import EXTREME_YEARS_SQL, YEARLY_TREND_SQL, daily_clean
 from meteolake.plans.forecast import SERIES_CTE, stored_series
 from meteolake.plans.landed import API_PAYLOAD_INGEST_SQL
-from meteolake.plans.sql import CLEAN_DAILY_CTE, MEASURES, export_date, mean
+from meteolake.plans.sql import CLEAN_DAILY_CTE, MEASURES, export_date, mean, number_text, total
 from meteolake.plans.station import EXPORT_TO_DAILY_SQL, PRECIPITATION_PATTERNS_SQL, station_rows
 from meteolake.plans.stream import DECODED_CTE, message_stream
 from meteolake.session import read_table, work_dir
@@ -96,6 +96,28 @@ FROM r WHERE n = 1
 """
 
 
+def snow_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snowfall and snow on the ground per station and month."""
+    return bulletin.snow_summary(read_table(spark, base_dir, "station_export"))
+
+
+SNOW_SUMMARY_SQL = f"""
+WITH d AS (SELECT climate_id AS station_id, {export_date('date_time')} AS date,
+                  max({number_text('total_snow_cm')}) AS snow, max({number_text('snow_on_grnd_cm')}) AS depth
+           FROM station_export GROUP BY ALL)
+SELECT station_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(snow) AS days_measured, {total('snow')} AS total_snow, count(*) FILTER (WHERE snow > 0) AS snow_days,
+       max(snow) AS max_daily_snow, max(depth) AS max_depth, count(*) FILTER (WHERE depth > 0) AS cover_days
+FROM d WHERE date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def regional_heat_waves(spark: SparkSession, base_dir: str, max_km: float = 200.0) -> DataFrame:
+    """Hot spells of stations less than ``max_km`` apart, joined into regional heat waves."""
+    spells = patterns.extreme_events(daily_clean(spark, base_dir), "max_temp", threshold=25.0, min_days=3)
+    return heat_waves.regional_heat_waves(spells, read_table(spark, base_dir, "stations"), max_km)
+
+
 def fill_missing_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimates for the days that stations missed, from the anomalies of stations within 500 km."""
     return neighbours.fill_missing_days(stored_series(spark, base_dir), read_table(spark, base_dir, "stations"),

@@ -18,10 +18,7 @@ def series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily series written once, for jobs that read it several times."""
-    days = series(spark, base_dir)
-    path = work_dir(spark, "daily-series")
-    days.write.parquet(path)
-    return store.read_written(spark, path, days.schema)
+    return store.stored(series(spark, base_dir), "daily-series")
 
 
 SERIES_CTE = f"""{CLEAN_DAILY_CTE},

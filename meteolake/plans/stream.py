@@ -165,32 +165,30 @@ FROM l GROUP BY station_id
 
 # --------------------------------------------------------------- windows
 
-def _finished(spark: SparkSession, windows: DataFrame) -> DataFrame:
+def _finished(windows: DataFrame) -> DataFrame:
     """Write the windows once and keep the finished ones, so that the topic is parsed a single time."""
-    path = work_dir(spark, "windows")
-    windows.write.parquet(path)
-    return obs.finished_windows(store.read_written(spark, path, windows.schema))
+    return obs.finished_windows(store.stored(windows, "windows"))
 
 
 def sliding_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished 10-minute windows sliding by 5 minutes over all stations."""
-    return _finished(spark, obs.window_metrics(deduped(spark, base_dir), with_latest=True))
+    return _finished(obs.window_metrics(deduped(spark, base_dir), with_latest=True))
 
 
 def station_sliding_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished sliding windows per station."""
-    return _finished(spark, obs.window_metrics(deduped(spark, base_dir), by=("station_id",), with_latest=True))
+    return _finished(obs.window_metrics(deduped(spark, base_dir), by=("station_id",), with_latest=True))
 
 
 def tumbling_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finished 10-minute tumbling windows per station, with row counts."""
-    return _finished(spark, obs.window_metrics(deduped(spark, base_dir), "10 minutes", None, by=("station_id",),
-                                               with_rows=True, with_latest=True))
+    return _finished(obs.window_metrics(deduped(spark, base_dir), "10 minutes", None, by=("station_id",),
+                                        with_rows=True, with_latest=True))
 
 
 def approx_window_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median daily-report temperature per station and finished tumbling window."""
-    return _finished(spark, obs.window_medians(deduped(spark, base_dir), with_latest=True))
+    return _finished(obs.window_medians(deduped(spark, base_dir), with_latest=True))
 
 
 _US5 = 300000000

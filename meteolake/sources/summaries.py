@@ -13,17 +13,23 @@ DOCUMENT_DDL = (
 )
 
 
-def scan_summary_documents(docs: DataFrame) -> DataFrame:
-    """One row per document and chart position, the four arrays paired by index.
-
-    Documents on one line or indented over many parse alike; those that do
-    not parse, or lack ``chart_data``, give no rows.  Positions run from 1 to
-    the longest array's length; a shorter array or a null element gives NULL.
-    """
+def parsed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that parse and hold ``chart_data``, as the struct ``d``, whether on one line or indented."""
     d = docs.select("summary_id", "station_id", "published_at",
                     F.explode(only_value(F.col("document"), f"struct<{DOCUMENT_DDL}>")).alias("d"))
-    d = d.where(F.col("d.chart_data").isNotNull())
+    return d.where(F.col("d.chart_data").isNotNull())
 
+
+def scan_summary_documents(docs: DataFrame) -> DataFrame:
+    """One row per document and chart position; documents that do not parse, or lack ``chart_data``, give no rows."""
+    return chart_positions(parsed_documents(docs))
+
+
+def chart_positions(d: DataFrame) -> DataFrame:
+    """The four chart arrays of parsed documents paired by index.
+
+    Positions run from 1 to the longest array's length; a shorter array or a null element gives NULL.
+    """
     def arr(name, elem_type):
         return F.coalesce(F.col(f"d.chart_data.{name}"), F.array().cast(f"array<{elem_type}>"))
 
