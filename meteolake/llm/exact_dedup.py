@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import fold_ascii, stored, whole_text
+from meteolake.llm.common import fold_ascii, whole_text
 from meteolake.session import work_dir
+from meteolake.sources.store import stored
 
 # State on disk, for many partitions: each store is closed after its batch and reserves no space ahead for its log.
 STATE_CONF = {

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.llm.common import ASCII_SPACE, fold_ascii, stored, whole_text
+from meteolake.llm.common import ASCII_SPACE, fold_ascii, whole_text
+from meteolake.sources.store import stored
 
 
 def split_lines(text_col: str) -> Column:
