@@ -6,45 +6,126 @@ checked against the schemas of the tools, and written as canonical JSON.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.sources.store import stored
 
 # JSON schema types and the names that Spark gives the types of JSON values.
+_NUMBER = "BIGINT|DECIMAL.*|DOUBLE|FLOAT"
 _TYPE_NAMES = {
-    "string": "STRING", "integer": "BIGINT", "number": "BIGINT|DECIMAL.*|DOUBLE|FLOAT", "boolean": "BOOLEAN",
-    "array": "ARRAY<.*>", "object": "OBJECT<.*>", "null": "VOID",
+    "string": "STRING", "integer": _NUMBER, "number": _NUMBER, "boolean": "BOOLEAN", "array": "ARRAY<.*>",
+    "object": "OBJECT<.*>", "null": "VOID",
+}
+# Schema keywords that describe a value without restricting it.
+_REMARKS = {"title", "description", "default", "examples"}
+_BOUNDS = {
+    "minimum": lambda number, bound: number < bound, "maximum": lambda number, bound: number > bound,
+    "exclusiveMinimum": lambda number, bound: number <= bound, "exclusiveMaximum": lambda number, bound: number >= bound,
 }
+# The parts of a JSON text: strings, numbers, and whatever is between them.
+_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+
+
+def _plain_number(text: Column) -> Column:
+    """A JSON number written without an exponent and without needless zeros."""
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("int"), F.lit(0))
+    before, after = F.regexp_extract(text, "([0-9]+)", 1), F.regexp_extract(text, r"\.([0-9]+)", 1)
+    point = F.length(before) + exponent
+    # With enough zeros on both sides, the point falls between two digits.
+    digits = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), before, after,
+                      F.repeat(F.lit("0"), F.greatest(exponent - F.length(after), F.lit(0))))
+    point = F.greatest(point, F.lit(1))
+    whole = F.regexp_replace(F.substr(digits, F.lit(1), point), "^0+(?=[0-9])", "")
+    rest = F.regexp_replace(F.substr(digits, point + 1), "0+$", "")
+    value = F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(text.startswith("-") & (value != "0"), F.concat(F.lit("-"), value)).otherwise(value)
+
+
+def _canonical(value: Column) -> Column:
+    """The text of a parsed JSON value.  Only numbers that Spark holds as doubles still have to be rewritten."""
+    text = F.to_json(value)
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0)),
+                        lambda part: F.when(part.rlike("^-?[0-9]"), _plain_number(part)).otherwise(part))
+    return F.when(text.rlike(r"[0-9]\.[0-9]+E|\.0"), F.array_join(parts, "")).otherwise(text)
 
 
 def canonical_json(text: Column) -> Column:
-    """The same JSON value with keys in order and without spaces; NULL if the text is not JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """The same JSON value with keys in order and without spaces; NULL if the text is not JSON.
+
+    Equal numbers are written alike, without an exponent: ``1e2``, ``100.0`` and ``100`` all become ``100``.
+    """
+    return _canonical(F.try_parse_json(text))
+
+
+def _field(value: Column, name: str) -> Column:
+    """A field of a JSON object, or NULL if it has none of that name; JSON's own null is not NULL."""
+    quote = '"' if "'" in name else "'"
+    return F.try_variant_get(value, f"$[{quote}{name}{quote}]", "variant")
+
+
+def _value_fault(value: Column, schema: dict, name: str = "") -> Column:
+    """The first fault of a parsed JSON value, or NULL; ``name`` is the path to the value within the arguments."""
+    unknown = schema.keys() - _REMARKS - _BOUNDS.keys() - {
+        "type", "enum", "required", "properties", "additionalProperties", "items", "minLength", "maxLength"}
+    if unknown or not isinstance(schema.get("additionalProperties", True), bool):
+        raise ValueError(f"schema of {name or 'the arguments'}: can't check {sorted(unknown) or 'additionalProperties'}")
+    kind, label = F.schema_of_variant(value), name or "arguments"
+
+    def of_type(wanted: str) -> Column:
+        fits = kind.rlike(f"^({_TYPE_NAMES[wanted]})$")
+        return fits & ~F.contains(_canonical(value), F.lit(".")) if wanted == "integer" else fits
+
+    faults = [F.lit(None).cast("string")]
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        faults.append(F.when(~reduce(or_, map(of_type, types)), f"{label} is no {' or '.join(types)}"))
+    if "enum" in schema:
+        permitted = [canonical_json(F.lit(json.dumps(choice))) for choice in schema["enum"]]
+        faults.append(F.when(~_canonical(value).isin(*permitted), f"{label} is not a permitted value"))
+    for keyword, beyond in _BOUNDS.items():
+        if keyword in schema:
+            number = F.when(of_type("number"), F.try_variant_get(value, "$", "double"))
+            faults.append(F.when(beyond(number, F.lit(float(schema[keyword]))), f"{label} is out of range"))
+    length = F.when(of_type("string"), F.length(F.try_variant_get(value, "$", "string")))
+    if "minLength" in schema:
+        faults.append(F.when(length < schema["minLength"], f"{label} is too short"))
+    if "maxLength" in schema:
+        faults.append(F.when(length > schema["maxLength"], f"{label} is too long"))
+
+    inside = f"{name}." if name else ""
+    fields = schema.get("properties", {})
+    for key in schema.get("required", []):
+        faults.append(F.when(of_type("object") & _field(value, key).isNull(), f"{inside}{key} is missing"))
+    for key, rule in fields.items():
+        field = _field(value, key)
+        faults.append(F.when(field.isNotNull(), _value_fault(field, rule, inside + key)))
+    if schema.get("additionalProperties") is False:
+        known = F.array(*[F.lit(key) for key in fields]).cast("array<string>")
+        more = F.size(F.array_except(F.json_object_keys(F.to_json(value)), known)) > 0
+        faults.append(F.when(of_type("object") & more, f"unknown argument in {name}" if name else "unknown argument"))
+    if "items" in schema:
+        items = F.when(of_type("array"), F.try_variant_get(value, "$", "array<variant>"))
+        found = F.transform(items, lambda item: _value_fault(item, schema["items"], f"{label}[]"))
+        faults.append(F.get(F.filter(found, lambda fault: fault.isNotNull()), F.lit(0)))
+    return F.coalesce(*faults)
 
 
 def schema_fault(arguments: Column, schema: dict) -> Column:
     """The first fault of a JSON text under a tool's schema, or NULL if there is none.
 
-    Understands ``properties`` with ``type`` and ``enum``, ``required`` and ``additionalProperties: False``.
+    Understands ``type``, ``enum``, bounds of numbers and of the length of texts, ``required``, ``properties`` and
+    ``items`` with schemas of their own, and ``additionalProperties`` as true or false.  Any other keyword that
+    restricts values is refused with a ValueError, so that no rule is passed over.  A number without a fraction is an
+    integer however it is written.
     """
     value = F.try_parse_json(arguments)
-    keys = F.json_object_keys(arguments)
-    faults = [F.when(value.isNull() | ~F.schema_of_variant(value).startswith("OBJECT<"), "arguments are no object")]
-    for name in schema.get("required", []):
-        faults.append(F.when(~F.array_contains(keys, name), f"{name} is missing"))
-    for name, rule in schema.get("properties", {}).items():
-        field = F.try_variant_get(value, f"$['{name}']", "variant")
-        if "type" in rule:
-            fits = F.schema_of_variant(field).rlike(f"^({_TYPE_NAMES[rule['type']]})$")
-            faults.append(F.when(F.array_contains(keys, name) & ~fits, f"{name} is no {rule['type']}"))
-        if "enum" in rule:
-            known = F.coalesce(F.try_variant_get(value, f"$['{name}']", "string").isin(*rule["enum"]), F.lit(False))
-            faults.append(F.when(F.array_contains(keys, name) & ~known, f"{name} is not a permitted value"))
-    if schema.get("additionalProperties") is False:
-        known = F.array(*[F.lit(name) for name in schema.get("properties", {})]).cast("array<string>")
-        faults.append(F.when(F.size(F.array_except(keys, known)) > 0, "unknown argument"))
-    return F.coalesce(*faults)
+    is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT<"), F.lit(False))
+    return F.when(~is_object, "arguments are no object").otherwise(_value_fault(value, schema))
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
@@ -84,7 +165,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     with one identifier the earliest is the one that others build on, and the rest are repeats; if several share the
     earliest turn, all are repeats.  Each of them is linked with the earliest result.  Later results, results without
     an identifier and results without a call get rows of their own, with the turn of the result, no depth and a
-    message without a call.  Other columns are ignored.
+    message without a call.  Other columns are ignored, and empty tables give no rows.
+
+    Calls and results meet in a join on equal identifiers.  Spark hashes the results where their measured size allows
+    it and sorts them otherwise.
     """
     ids = ["conv_id", "call_id"]
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
@@ -101,8 +185,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     result = F.struct("turn", "content")
     answers = results.where(named).groupBy(*ids).agg(F.min(result).alias("r"), F.max(result).alias("last"))
     linked = (every_call.join(firsts.drop("after"), ids, "left").join(depths, ["conv_id", "after"], "left")
-              .join(answers.select(*ids, F.lit(True).alias("answered"), F.col("r.content").alias("content"))
-                    .hint("shuffle_hash"), ids, "left")
+              .join(answers.select(*ids, F.lit(True).alias("answered"), F.col("r.content").alias("content")), ids, "left")
               .withColumn("depth", F.when(F.col("builds"), F.col("depth_before") + 1).otherwise(F.lit(0).cast("long"))))
 
     arguments = F.coalesce("arguments", F.lit(""))

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
+from decimal import Decimal
 
-from meteolake.llm.chat_format import link_tool_calls
+import pytest
+from pyspark.sql import functions as F
+
+from meteolake.llm.chat_format import canonical_json, link_tool_calls, schema_fault
 
 CALLS = "conv_id long, call_id string, after string, turn int, tool string, arguments string, content string, depth int"
 RESULTS = "conv_id long, call_id string, turn int, content string, tool string"
@@ -101,3 +106,87 @@ def test_long_chain(spark):
 
 def test_empty_tables(spark):
     assert link(spark, [], []) == {}
+
+
+def test_equal_numbers_are_written_alike(spark):
+    cases = {
+        "100": ["100", "1e2", "100.0", "1.0E+2", "10000e-2"], "0": ["0", "-0", "0.0", "-0e0", "0e5"],
+        "-1.5": ["-1.5", "-1.50", "-15e-1"], "0.00000012": ["0.00000012", "1.2e-7", "12E-8"],
+        "1" + "0" * 25: ["1e25", "1" + "0" * 25], '{"a":[7,"1.0E5 \\" 2.0",0.5],"b":{"c":null}}':
+            ['{"b": {"c": null}, "a": [7e0, "1.0E5 \\" 2.0", 5e-1]}'], None: ["", "{", "01"]}
+    rows = [(text, wanted) for wanted, texts in cases.items() for text in texts]
+    found = spark.createDataFrame(rows, "text string, wanted string").select(
+        "text", "wanted", canonical_json(F.col("text")).alias("found")).collect()
+    assert [r for r in found if r.found != r.wanted] == []
+
+
+def test_long_strings_are_kept(spark):
+    text = json.dumps({"n": 0, "q": 'a "quoted" \\ 1.0 ' * 50_000}, separators=(",", ":"))
+    doubled = text.replace('"n":0', '"n":0e1')
+    assert spark.createDataFrame([(doubled,)], "t string").select(canonical_json(F.col("t"))).first()[0] == text
+
+
+SCHEMA = {
+    "type": "object", "description": "made up for the test", "required": ["q", "it's"], "additionalProperties": False,
+    "properties": {
+        "q": {"type": "string", "minLength": 1, "maxLength": 3}, "it's": {"type": ["integer", "null"], "minimum": 1},
+        "e": {"enum": [1, "1", None, [2.0]]}, "x": {"maximum": 10, "exclusiveMinimum": -1},
+        "o": {"type": "object", "required": ["k"], "properties": {"k": {"type": "number"}}, "additionalProperties": False},
+        "l": {"type": "array", "items": {"type": "object", "properties": {"n": {"type": "integer"}}}},
+    },
+}
+
+
+def is_valid(value, schema) -> bool:
+    """The same rules in plain Python; numbers are read as Decimal, so that their values are exact."""
+    number = isinstance(value, Decimal)
+    types = {"string": isinstance(value, str), "number": number, "integer": number and value == int(value),
+             "null": value is None, "boolean": isinstance(value, bool), "array": isinstance(value, list),
+             "object": isinstance(value, dict)}
+    wanted = schema.get("type", list(types))
+    checks = [any(types[t] for t in ([wanted] if isinstance(wanted, str) else wanted))]
+    if "enum" in schema:
+        checks.append(any(type(value) is type(c) and value == c for c in read(json.dumps(schema["enum"]))))
+    if number:
+        checks += [value >= schema.get("minimum", value), value <= schema.get("maximum", value),
+                   value > schema.get("exclusiveMinimum", value - 1)]
+    if isinstance(value, str):
+        checks.append(schema.get("minLength", 0) <= len(value) <= schema.get("maxLength", len(value)))
+    if isinstance(value, list):
+        checks += [is_valid(item, schema.get("items", {})) for item in value]
+    if isinstance(value, dict):
+        fields = schema.get("properties", {})
+        checks += [key in value for key in schema.get("required", [])]
+        checks += [is_valid(value[key], rule) for key, rule in fields.items() if key in value]
+        checks.append(schema.get("additionalProperties", True) or value.keys() <= fields.keys())
+    return all(checks)
+
+
+def read(text: str):
+    return json.loads(text, parse_int=Decimal, parse_float=Decimal)
+
+
+def test_schemas_match_plain_python(spark):
+    pick = random.Random(5)
+    atoms = ['""', '"a"', '"1"', '"long"', "1", "1.0", "1e1", "0", "-1", "10.5", "2", "1.5e1", "null", "true", "[]", "{}",
+             "[2]", "[2e0]", '{"k":1.5}', '{"k":"1"}', '{"k":1,"m":2}', '[{"n":1.0},{}]', '[{"n":1},{"n":1.5}]', "[1]"]
+    good = {"q": ['"a"', '"abc"'], "it's": ["1", "1e1", "null"], "e": ["1.0", "[2]", "null"], "x": ["10", '"a"', "0.5"],
+            "o": ['{"k":1.5}', '{"k":2}'], "l": ["[]", '[{"n":1.0},{}]']}
+    texts = []
+    for _ in range(600):
+        fields = {key: pick.choice(choices if pick.random() < 0.85 else atoms) for key, choices in good.items()
+                  if pick.random() < (0.95 if key in ("q", "it's") else 0.5)}
+        if pick.random() < 0.05:
+            fields["more"] = "1"
+        texts.append("{" + ",".join(f"{json.dumps(k)}:{v}" for k, v in fields.items()) + "}")
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", schema_fault(F.col("t"), SCHEMA).alias("fault")).collect()
+    wrong = [r for r in found if (r.fault is None) != is_valid(read(r.t), SCHEMA)]
+    assert wrong == []
+    assert 100 < sum(r.fault is None for r in found) < 500
+
+
+def test_a_rule_that_cannot_be_checked_is_refused(spark):
+    for rule in ({"pattern": "^a"}, {"properties": {"a": {"format": "date"}}}, {"additionalProperties": {"type": "string"}}):
+        with pytest.raises(ValueError, match="can't check"):
+            schema_fault(F.lit("{}"), rule)
