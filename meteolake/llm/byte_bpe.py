@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding.
 
 The merge ranks are compiled into a finite-state transducer.  Its underlying automaton is nondeterministic: a thread
-is the last finished token and the trie node of the bytes read since.  A token may follow another only if encoding
-their joined bytes gives just these two tokens, which is what makes one reading of every text the BPE encoding.  The
-deterministic transducer is built while it is used: a state is the set of live threads with the tokens that they
-still disagree on, and a token is emitted as soon as all threads agree on it, a few bytes after its end.
+is the trie node of the bytes read since some token ended.  The bytes of all live threads are endings of those of the
+longest one, so that one's node names the whole set, and the deterministic moves between such sets are built when they
+are first taken.  A token may follow another only if encoding their joined bytes gives just these two tokens, which
+leaves one token that can end at every byte.  Tokens are emitted once all live threads agree on them, so what is held
+back doesn't grow with the text.
 
 Decoding joins the bytes of the tokens and passes them through an incremental UTF-8 decoder, which holds back a
 character until its last byte arrives.
@@ -31,10 +32,12 @@ from meteolake.session import spread_for_parallelism
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ROOT = 0
+_NO_TOKEN = -1
 _NEVER = 1 << 62
-_MAX_STEPS = 300_000
+_MAX_MOVES = 2_000_000
 _MAX_PAIRS = 1_000_000
-_MAX_PIECES = 150_000
+_MAX_PIECES = 600_000
+_LOOKAHEAD = 1024
 _LONG_PIECE = 200
 _DECODE_CHUNK = 4096
 
@@ -50,33 +53,29 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class BpeTransducer:
-    """Encodes byte strings by merge ranks, building deterministic states as they are reached."""
+    """Encodes byte strings by merge ranks, building deterministic moves as they are taken."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        self.children: dict[int, int] = {}
-        self.token_at: dict[int, int] = {}
-        nodes = 1
+        self.moves: dict[int, int] = {}
+        self.entries = [0]  # the move by which the trie reaches each node
+        self.depths = [0]
+        token_at = {}
         for token, rank in ranks.items():
             node = _ROOT
-            for byte in token:
-                node = self.children.setdefault(node << 8 | byte, nodes)
-                nodes += node == nodes
-            self.token_at[node] = rank
-        self.grows = bytearray(nodes)
-        for key in self.children:
-            self.grows[key >> 8] = 1
+            for depth, byte in enumerate(token, 1):
+                entry = node << 8 | byte
+                node = self.moves.setdefault(entry, len(self.entries))
+                if node == len(self.entries):
+                    self.entries.append(entry)
+                    self.depths.append(depth)
+            token_at[node] = rank
+        self.token_at = token_at
+        self.shorter: dict[int, int] = {_ROOT: _ROOT}
+        self.endings: list[tuple[tuple[int, int, int], ...] | None] = [None] * len(self.entries)
         self.pairs: dict[int, bool] = {}
         self.edges: dict[tuple[bytes, int], tuple | None] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        start = ((None, _ROOT, ()),)
-        self.states: list[tuple] = [start]
-        self.numbers = {start: 0}
-        self.ends: list[tuple] = [()]
-        self.steps: dict[int, tuple[int, tuple]] = {}
 
     def _parts(self, piece: bytes, at_least: int) -> list[bytes]:
         """Merge the neighbours with the lowest rank again and again, down to ``at_least`` parts."""
@@ -110,24 +109,21 @@ class BpeTransducer:
             self.edges[token, side] = known
         return known
 
-    def _follows(self, last: int | None, token: int) -> bool:
-        """Whether encoding the joined bytes of the two tokens gives just these two."""
-        pair = token if last is None else last + 1 << 32 | token
-        known = self.pairs.get(pair)
-        if known is None:
-            if len(self.pairs) > _MAX_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[pair] = self._stay_apart(last, token)
-        return known
+    def _follows(self, last: int, token: int) -> bool:
+        """Find out and note whether encoding the joined bytes of the two tokens gives just these two."""
+        if len(self.pairs) > _MAX_PAIRS:
+            self.pairs.clear()
+        follows = self.pairs[last + 1 << 32 | token] = self._stay_apart(last, token)
+        return follows
 
-    def _stay_apart(self, last: int | None, token: int) -> bool:
+    def _stay_apart(self, last: int, token: int) -> bool:
         """Follow both tokens as they grow towards each other: they stay apart if no merge across comes first.
 
         Ranks rise as a token grows, because its parts had to exist before it.  Of equal ranks the leftmost merges
         first.
         """
         right = self._edge(self.token_bytes[token], 0)
-        if last is None or right is None:
+        if last == _NO_TOKEN or right is None:
             return right is not None
         left = self._edge(self.token_bytes[last], -1)
         i = j = 0
@@ -143,46 +139,76 @@ class BpeTransducer:
             else:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple]:
-        """The state after one more byte and the tokens on which all its threads agree."""
-        threads, finished, child, grows = [], None, self.children.get, self.grows
-        for last, node, pending in self.states[state]:
-            node = child(node << 8 | byte)
-            if node is None:
-                continue
-            if grows[node]:  # otherwise no token goes on from here
-                threads.append((last, node, pending))
-            if finished is None:
-                token = self.token_at.get(node)
-                if token is not None and self._follows(last, token):
-                    finished = token, _ROOT, (*pending, token)
-        threads.append(finished)  # one reading ends at every byte; threads stay in the order in which they began
-        emitted = ()
-        if all(pending for _, _, pending in threads):
-            emitted = tuple(os.path.commonprefix([pending for _, _, pending in threads]))
-            threads = [(last, node, pending[len(emitted):]) for last, node, pending in threads]
-        key = tuple(threads)
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-            self.ends.append(threads[-1][2])
-        step = self.steps[state << 8 | byte] = number, emitted
-        return step
+    def _move(self, node: int, byte: int) -> int:
+        """The longest thread that is live after one more byte."""
+        target = self.moves.get(node << 8 | byte)
+        if target is None:
+            target = self._move(self._next_shorter(node), byte)
+            if len(self.moves) < _MAX_MOVES:
+                self.moves[node << 8 | byte] = target
+        return target
+
+    def _next_shorter(self, node: int) -> int:
+        """The longest of the other threads that are live together with a node."""
+        known = self.shorter.get(node)
+        if known is None:
+            parent, byte = self.entries[node] >> 8, self.entries[node] & 255
+            known = self.shorter[node] = _ROOT if parent == _ROOT else self._move(self._next_shorter(parent), byte)
+        return known
+
+    def _endings(self, node: int) -> tuple[tuple[int, int, int], ...]:
+        """Tokens that a thread may finish at a node, the longest first: token, length and its half of a pair's key."""
+        known = self.endings[node]
+        if known is None:
+            known = () if node == _ROOT else self._endings(self._next_shorter(node))
+            token = self.token_at.get(node)
+            if token is not None:
+                known = ((token, self.depths[node], token + 1 << 32), *known)
+            self.endings[node] = known
+        return known
+
+    def _emit(self, last: list[tuple[int, int, int]], threads: int) -> list[int]:
+        """Take the tokens out of ``last`` on which the readings that end at its last ``threads`` places agree."""
+        places = set(range(max(0, len(last) - threads), len(last)))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - last[place][1])
+        agreed = places.pop()
+        ids = self._reading(last, agreed)
+        del last[:agreed]
+        return ids
+
+    @staticmethod
+    def _reading(last: list[tuple[int, int, int]], place: int) -> list[int]:
+        """The tokens that end at a place and before it."""
+        ids = []
+        while place:
+            token, length, _ = last[place]
+            ids.append(token)
+            place -= length
+        ids.reverse()
+        return ids
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text."""
-        if len(self.steps) > _MAX_STEPS:
-            self._forget()  # keeps memory bounded; states are rebuilt as they are needed
-        steps, state, ids = self.steps, 0, []
-        for byte in piece:
-            step = steps.get(state << 8 | byte)
-            if step is None:
-                step = self._step(state, byte)
-            state, emitted = step
-            if emitted:
-                ids += emitted
-        ids += self.ends[state]
-        return ids
+        moves, endings, pairs = self.moves.get, self.endings, self.pairs.get
+        node, ids = _ROOT, []
+        last = [(_NO_TOKEN, 0, 0)]  # the token that ends at each place since the tokens emitted so far
+        for start in range(0, len(piece), _LOOKAHEAD):
+            if start:
+                ids += self._emit(last, self.depths[node] + 1)
+            for byte in piece[start:start + _LOOKAHEAD]:
+                target = moves(node << 8 | byte)
+                node = self._move(node, byte) if target is None else target
+                for ending in endings[node] or self._endings(node):
+                    token, length, _ = ending
+                    before = last[-length]
+                    follows = pairs(before[2] | token)
+                    if follows or follows is None and self._follows(before[0], token):
+                        last.append(ending)
+                        break
+        return ids + self._reading(last, len(last) - 1)
 
 
 class PieceCodes(dict):
