@@ -34,6 +34,15 @@ def test_transducer_matches_repeated_merging(ranks_path):
         assert transducer.encode(piece) == transducer.merge(piece)
 
 
+def test_tokens_of_long_pieces_are_emitted_on_the_way(ranks_path, library):
+    with open(ranks_path, "rb") as file:
+        transducer = BpeTransducer(parse_ranks(file.read()))
+    rng = random.Random(5)
+    for letters in ("ab", "etaoinshr", "日本é"):
+        piece = "".join(rng.choices(letters, k=5000))
+        assert transducer.encode(piece.encode()) == library.encode_ordinary(piece)
+
+
 def test_decoding_joins_characters_that_are_cut():
     data = "a日🦊é".encode()
     for size in range(1, 6):
