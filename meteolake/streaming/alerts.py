@@ -22,36 +22,43 @@ ALERT_DDL = ("station_id string, date date, record string, standing double, high
 
 
 def standing_records(history: DataFrame) -> DataFrame:
-    """Highest ``max_temp`` and lowest ``min_temp`` per station and month of any year, day after day.
+    """Highest ``max_temp`` and lowest ``min_temp`` per station and month of any year, with the days that they stand for.
 
-    A row holds the records after its ``date``; they stand for days from then on up to ``until``, the next day of the
-    history in that month of year (NULL: for good).
+    There is a row for every day that set a new record.  It holds the records after its ``date``; they stand for days
+    from then on up to ``until``, the next such day in that month of year (NULL: for good).
     """
     days = history.where(F.col("station_id").isNotNull()).groupBy(
         "station_id", F.month("date").alias("month"), "date").agg(F.max("max_temp").alias("high"),
                                                                   F.min("min_temp").alias("low"))
     so_far = Window.partitionBy("station_id", "month").orderBy("date")
-    return days.select("station_id", "month", "date", F.max("high").over(so_far).alias("high"),
-                       F.min("low").over(so_far).alias("low"), F.lead("date").over(so_far).alias("until"))
+    running = days.select("station_id", "month", "date", F.max("high").over(so_far).alias("high"),
+                          F.min("low").over(so_far).alias("low"))
+    records = F.struct("high", "low")
+    changed = running.withColumn("_new", ~records.eqNullSafe(F.lag(records).over(so_far))).where("_new").drop("_new")
+    return changed.withColumn("until", F.lead("date").over(so_far))
 
 
 def broken_records(readings: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per station, day and record ('high' or 'low') that a reading breaks; equalling is not breaking."""
+    """One row per station, day and record ('high' or 'low') that a reading breaks; equalling is not breaking.
+
+    Readings are first reduced to the temperatures of each station and day, each with its earliest time.  They are
+    read once.  Both they and the records may be many, so neither is sent whole to every machine.
+    """
+    both = F.inline(F.array(F.struct(F.lit("high").alias("record"), F.col("max_temp").alias("value")),
+                            F.struct(F.lit("low").alias("record"), F.col("min_temp").alias("value"))))
+    values = readings.select("station_id", "date", "event_time", both).groupBy(*ALERT_KEY, "value").agg(
+        F.min("event_time").alias("first_time"))
     r = records.select(F.col("station_id").alias("_station"), "month", F.col("date").alias("_since"), "until", "high",
                        "low")
     before = ((F.col("station_id") == F.col("_station")) & (F.month("date") == F.col("month"))
               & (F.col("date") > F.col("_since")) & (F.col("until").isNull() | (F.col("date") <= F.col("until"))))
-    standing = readings.select("station_id", "date").distinct().join(r, before).select(
-        "station_id", "date", "high", "low")
-    both = F.inline(F.array(
-        F.struct(F.lit("high").alias("record"), F.col("high").alias("standing"), F.col("max_temp").alias("value")),
-        F.struct(F.lit("low").alias("record"), F.col("low").alias("standing"), F.col("min_temp").alias("value"))))
-    compared = readings.join(standing, ["station_id", "date"]).select("station_id", "date", "event_time", both)
-    breaks = F.when(F.col("record") == "high", F.col("value") > F.col("standing")).otherwise(
-        F.col("value") < F.col("standing"))
+    is_high = F.col("record") == "high"
+    compared = values.join(r.hint("merge"), before).withColumn("standing", F.when(is_high, F.col("high")).otherwise(
+        F.col("low")))
+    breaks = F.when(is_high, F.col("value") > F.col("standing")).otherwise(F.col("value") < F.col("standing"))
     return compared.where(breaks).groupBy(*ALERT_KEY).agg(
         F.max("standing").alias("standing"), F.max("value").alias("highest"), F.min("value").alias("lowest"),
-        F.min("event_time").alias("first_time"))
+        F.min("first_time").alias("first_time"))
 
 
 def record_alert_sink(messages_stream: DataFrame, records: DataFrame, table_path: str, checkpoint_path: str) -> None:

@@ -7,7 +7,7 @@ import json
 
 from meteolake.sources.schemas import TOPIC_SCHEMA
 from meteolake.sources.topic import read_landed_topic
-from meteolake.streaming.alerts import read_record_alerts, record_alert_sink, standing_records
+from meteolake.streaming.alerts import broken_records, read_record_alerts, record_alert_sink, standing_records
 
 
 def messages(spark, readings, first_offset):
@@ -49,3 +49,26 @@ def test_restarts_and_repeats_change_nothing(spark, tmp_path):
             ("A", july_5, "low", 8.0, 7.0, dt.datetime(2024, 7, 5, 12, 5))]
     assert run("stopped") == late
     assert run("at-once") == late
+
+
+def test_only_days_that_set_a_record_are_kept(spark):
+    days = [("2020-07-01", 10.0, 30.0), ("2020-07-02", 10.0, 29.0), ("2021-07-01", 9.0, 30.0), ("2021-07-02", 12.0, 20.0),
+            ("2022-07-03", 11.0, 31.0)]
+    history = spark.createDataFrame([("A", dt.date.fromisoformat(d), low, high) for d, low, high in days],
+                                    "station_id string, date date, min_temp double, max_temp double")
+    found = standing_records(history).select("date", "high", "low", "until").orderBy("date").collect()
+    first, second, third = dt.date(2020, 7, 1), dt.date(2021, 7, 1), dt.date(2022, 7, 3)
+    assert [tuple(r) for r in found] == [(first, 30.0, 10.0, second), (second, 30.0, 9.0, third), (third, 31.0, 9.0, None)]
+
+
+def test_readings_are_read_once_and_never_broadcast(spark, tmp_path):
+    temperatures = "station_id string, date date, min_temp double, max_temp double"
+    noon = dt.datetime(2024, 7, 5, 12)
+    spark.createDataFrame([("A", dt.date(2024, 7, 5), 1.0, 40.0, noon)], f"{temperatures}, event_time timestamp").write.parquet(
+        f"{tmp_path}/readings")
+    standing_records(spark.createDataFrame([("A", dt.date(2020, 7, 1), 10.0, 30.0)], temperatures)).write.parquet(
+        f"{tmp_path}/records")
+    found = broken_records(spark.read.parquet(f"{tmp_path}/readings"), spark.read.parquet(f"{tmp_path}/records"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("FileScan") == 2
+    assert {r.record: r.standing for r in found.collect()} == {"high": 30.0, "low": 10.0}
