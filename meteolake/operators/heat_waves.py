@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.components import connected_components
-from meteolake.operators.neighbours import stations_within
+from meteolake.operators.neighbours import nearby_rows
 from meteolake.sources.store import stored
 
 
@@ -16,11 +16,10 @@ def spell_links(spells: DataFrame, stations: DataFrame, max_km: float) -> DataFr
     Of two spells that share a day, one begins while the other lasts.  So each spell is only looked up by its first
     day among the days of its neighbours' spells, which is a join on equal keys.
     """
-    lasting = spells.select(F.col("station_id").alias("neighbour_id"), F.col("spell").alias("other"),
+    lasting = spells.select("station_id", F.col("spell").alias("other"),
                             F.explode(F.sequence("start_date", "end_date")).alias("start_date"))
-    return (spells.select("station_id", "start_date", "spell")
-            .join(stations_within(stations, max_km).select("station_id", "neighbour_id"), "station_id")
-            .join(lasting, ["neighbour_id", "start_date"]).select("spell", "other"))
+    return nearby_rows(spells.select("station_id", "start_date", "spell"), lasting, stations, max_km,
+                       "start_date").select("spell", "other")
 
 
 def regional_heat_waves(events: DataFrame, stations: DataFrame, max_km: float = 200.0) -> DataFrame:

@@ -2,41 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.forecast import month_means
 
 EARTH_KM = 6371.0
+CUBE = ["x", "y", "z"]
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance of two points given in degrees."""
-    half_chord = (F.pow(F.sin(F.radians(lat2 - lat1) / 2), F.lit(2))
-                  + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), F.lit(2)))
-    return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+def placed(stations: DataFrame, max_km: float) -> DataFrame:
+    """Every station's point on the unit sphere (px, py, pz) and the cube of ``max_km`` edge that it lies in (x, y, z)."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    point = stations.select("station_id", (F.cos(lat) * F.cos(lon)).alias("px"), (F.cos(lat) * F.sin(lon)).alias("py"),
+                            F.sin(lat).alias("pz"))
+    return point.select("*", *[F.floor(F.lit(EARTH_KM) * F.col(f"p{c}") / F.lit(float(max_km))).alias(c) for c in CUBE])
+
+
+def surroundings(stations: DataFrame, max_km: float) -> DataFrame:
+    """Every station's point once for each cube, of its own and the adjacent ones, that has stations in it."""
+    stood = placed(stations, max_km)
+    adjacent = F.inline(F.array(*[F.struct(*[(F.col(c) + F.lit(step)).alias(c) for c, step in zip(CUBE, steps)])
+                                  for steps in product((-1, 0, 1), repeat=3)]))
+    return stood.select("station_id", "px", "py", "pz", adjacent).join(stood.select(*CUBE), CUBE, "left_semi")
+
+
+def near_pairs(left: DataFrame, right: DataFrame, max_km: float, on=()) -> DataFrame:
+    """Join rows that are equal in ``on`` and belong to different stations less than ``max_km`` apart; adds ``km``.
+
+    ``left`` has the columns of :func:`surroundings`, ``right`` those of :func:`placed`, where the station is called
+    neighbour_id in the result.  The straight line between two points is shorter than the way along the surface, so
+    near stations are in the same or in adjacent cubes, also across the date line and around the poles.  Only those are
+    compared.
+    """
+    other = right.withColumnsRenamed({"station_id": "neighbour_id", "px": "_px", "py": "_py", "pz": "_pz"})
+    line = sum(((F.col(f"p{c}") - F.col(f"_p{c}")) * (F.col(f"p{c}") - F.col(f"_p{c}")) for c in CUBE), F.lit(0.0))
+    # Comparing straight lines leaves the arcs to be worked out for the near pairs only.
+    longest = 2 * math.sin(min(max_km / (2 * EARTH_KM), math.pi / 2))
+    km = F.lit(2 * EARTH_KM) * F.asin(F.least(F.sqrt(line) / 2, F.lit(1.0)))
+    return left.join(other, [*on, *CUBE]).where((F.col("station_id") != F.col("neighbour_id")) & (
+        line < F.lit(longest * longest))).withColumn("km", km).drop(*CUBE, *[f"{p}{c}" for p in ("p", "_p") for c in CUBE])
 
 
 def stations_within(stations: DataFrame, max_km: float) -> DataFrame:
-    """Ordered pairs of different stations less than ``max_km`` apart: station_id, neighbour_id and km.
+    """Ordered pairs of different stations less than ``max_km`` apart: station_id, neighbour_id and km."""
+    return near_pairs(surroundings(stations, max_km), placed(stations, max_km), max_km)
+
 
-    Stations are put into cubes of ``max_km`` edge by their position in space.  The straight line between two points
-    is shorter than the way along the surface, so near stations are in the same or in adjacent cubes, also across the
-    date line and around the poles.  Only those are compared.
+def nearby_rows(left: DataFrame, right: DataFrame, stations: DataFrame, max_km: float, day: str = "date") -> DataFrame:
+    """Pairs of a row of ``left`` and one of ``right`` of the same day, at different stations less than ``max_km`` apart.
+
+    Both have a station_id, which is called neighbour_id for ``right``, and otherwise different columns.  Rows meet by
+    day and cube, so what is sent between machines grows with the rows, not with the pairs of stations.
     """
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    position = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cube = [F.floor(F.lit(EARTH_KM) * p / F.lit(float(max_km))).alias(c) for p, c in zip(position, "xyz")]
-    placed = stations.select("station_id", "latitude", "longitude", *cube)
-    adjacent = F.inline(F.array(*[F.struct(*[(F.col(c) + F.lit(step)).alias(c) for c, step in zip("xyz", steps)])
-                                  for steps in product((-1, 0, 1), repeat=3)]))
-    around = placed.select(F.col("station_id").alias("neighbour_id"), F.col("latitude").alias("_lat"),
-                           F.col("longitude").alias("_lon"), adjacent)
-    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
-    return placed.join(around, ["x", "y", "z"]).where("station_id <> neighbour_id").select(
-        "station_id", "neighbour_id", km.alias("km")).where(F.col("km") < max_km)
+    return near_pairs(left.join(surroundings(stations, max_km), "station_id"),
+                      right.join(placed(stations, max_km), "station_id"), max_km, [day])
 
 
 def missing_days(series: DataFrame) -> DataFrame:
@@ -57,13 +80,11 @@ def fill_missing_days(series: DataFrame, stations: DataFrame, max_km: float = 50
     known = series.join(stations.select("station_id"), "station_id", "left_semi")
     means = month_means(known, ("station_id",))
     anomalies = known.withColumn("month", F.month("date")).join(means, ["station_id", "month"]).select(
-        F.col("station_id").alias("neighbour_id"), "date", (F.col("value") - F.col("month_mean")).alias("anomaly"))
+        "station_id", "date", (F.col("value") - F.col("month_mean")).alias("anomaly"))
     missing = missing_days(known)
     weight = 1 - F.col("km") / F.lit(float(max_km))
-    nearby = (missing.join(stations_within(stations, max_km), "station_id").join(anomalies, ["neighbour_id", "date"])
-              .groupBy("station_id", "date").agg(
-                  F.count(F.lit(1)).alias("neighbours"),
-                  (F.sum(weight * F.col("anomaly")) / F.sum(weight)).alias("anomaly")))
+    nearby = nearby_rows(missing, anomalies, stations, max_km).groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("neighbours"), (F.sum(weight * F.col("anomaly")) / F.sum(weight)).alias("anomaly"))
     overall = known.groupBy("station_id").agg(F.avg("value").alias("series_mean"))
     found = (missing.withColumn("month", F.month("date")).join(means, ["station_id", "month"], "left")
              .join(overall, "station_id").join(nearby, ["station_id", "date"], "left"))

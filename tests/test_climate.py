@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import statistics
 from collections import defaultdict
 
@@ -103,6 +104,17 @@ def test_a_gap_is_filled_from_the_anomaly_nearby(spark):
         ("A", day("2024-05-02"), 1, 11.0 + 3.0), ("C", day("2024-05-02"), 0, None)]
 
 
+def test_missing_days_meet_anomalies_by_day_and_place(spark):
+    stations = spark.createDataFrame([(f"S{n}", 50.0 + n / 100, 8.0) for n in range(9)],
+                                     "station_id string, latitude double, longitude double")
+    series = spark.createDataFrame([(f"S{n}", day(f"2024-05-0{d}"), float(d)) for n in range(9) for d in (1, 2, 3)
+                                    if (n, d) != (4, 2)], "station_id string, date date, value double")
+    found = fill_missing_days(series, stations)
+    # A join by neighbour would need every missing day once for each neighbour of its station.
+    assert not re.search(r"Join \[[^]]*neighbour_id", found._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in found.collect()] == [("S4", day("2024-05-02"), 8, 2.0)]
+
+
 def trend_by_brute_force(months) -> tuple:
     """Pairs, median slope and probability of (year, month, value) rows."""
     slopes, score, variance = [], 0, 0.0
