stream_store_repair: parse each message once and compute the windows once

Symptom: The repair parsed every payload twice and computed the repaired windows again for each of the merge's reads.
Evidence: Over 3.03 million messages (0.07 GB) it read 40.3 million rows and wrote 548 MB of shuffle data; two stages parsed the same messages.
Fix: Block maxima come from offsets and times alone, and the windows are written before the merge reads them. late_message_audit uses the same step for the maxima; its cost was not measured.
Effect: at 1 GB of input CPU 1596 -> 1082 s, shuffle 5.75 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.77 GB, longest task 36 -> 47 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7916 -> 4741 s, shuffle 34.74 -> 22.59 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 10.61 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1611 -> 1106 s, shuffle 5.75 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 1.77 GB, longest task 36 -> 43 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -123,7 +123,8 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
                          quarantine_reason(F.col("value"), F.col("_v")).alias("reason"))
 
 
-def with_lateness(messages: DataFrame, time_col: str, offsets_per_block: int = 100_000) -> DataFrame:
+def with_lateness(messages: DataFrame, time_col: str, offsets_per_block: int = 100_000,
+                  times: DataFrame | None = None) -> DataFrame:
     """The distinct messages with ``lateness``: seconds behind the latest time at a lower offset of their partition.
 
     That running maximum is a prefix scan.  It is done in blocks
@@ -131,13 +132,19 @@ def with_lateness(messages: DataFrame, time_col: str, offsets_per_block: int = 1
     block, a small aggregate gives each block's maximum, and a window over
     the block maxima carries the earlier blocks' maximum forward.  No window
     partition holds more than one block, however large a topic partition is.
+
+    The block maxima need only offsets and times: where ``messages`` are
+    costly to compute, give ``times``, the same messages with just those
+    columns.
     """
-    base = messages.dropDuplicates(["topic", "partition", "offset"]).withColumn(
-        "_block", F.floor(F.col("offset") / F.lit(offsets_per_block)))
     part = ["topic", "partition"]
+    block = F.floor(F.col("offset") / F.lit(offsets_per_block))
+    # Copies collapse before the shuffle, so that a message landed very often does not fill one task.
+    base = messages.dropDuplicates([*part, "offset"]).withColumn("_block", block)
     before = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     m = base.withColumn("_in_block", F.max(time_col).over(before))
-    blocks = base.groupBy(*part, "_block").agg(F.max(time_col).alias("_block_max"))
+    blocks = (messages if times is None else times).groupBy(*part, block.alias("_block")).agg(
+        F.max(time_col).alias("_block_max"))
     earlier = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*part, "_block", F.max("_block_max").over(earlier).alias("_earlier"))
     prior = F.greatest(F.col("_in_block"), F.col("_earlier"))

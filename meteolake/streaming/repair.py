@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.functions import exact_mean
+from meteolake.functions import MEASURES, exact_mean
 from meteolake.sources import store
 from meteolake.sources.topic import decode_messages
-from meteolake.streaming.observations import OBSERVATION_KEY, clean_messages, metric_aggregates, with_lateness
+from meteolake.streaming.observations import (
+    LATEST, OBSERVATION_KEY, clean_messages, finished_windows, metric_aggregates, with_lateness,
+)
 
 WINDOW_STORE_DDL = (
     "window struct<start:timestamp,end:timestamp>, min_temperature double, max_temperature double, "
@@ -26,37 +28,38 @@ def observations_by_lateness(messages: DataFrame, delay_seconds: int = 600) -> D
 
     All messages count when the latest time seen so far is taken, also those that cleaning drops.
     """
-    timed = with_lateness(decode_messages(messages), "event_time")
+    times = messages.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"))
+    timed = with_lateness(decode_messages(messages), "event_time", times=times)
     late = F.coalesce(F.col("lateness") > delay_seconds, F.lit(False))
     clean = clean_messages(timed, "lateness").withColumn("late", late)
     return clean.groupBy(*OBSERVATION_KEY).agg(F.bool_and("late").alias("late"))
 
 
-def _windows(observations: DataFrame, only_repairs: bool, delay_seconds: int = 600) -> DataFrame:
-    """Finished sliding windows with their late observations, and the mean temperature without them."""
-    placed = observations.withColumn("window", F.window("event_time", "10 minutes", "5 minutes"))
-    cutoff = observations.select(F.max("event_time")).scalar() - F.make_interval(secs=F.lit(delay_seconds))
-    placed = placed.where(F.col("window.end") <= cutoff)
-    if only_repairs:
-        placed = placed.join(placed.where("late").select("window").distinct(), "window", "left_semi")
-    else:
-        placed = placed.where("NOT late")
-    return placed.groupBy("window").agg(
+def _windows(observations: DataFrame) -> DataFrame:
+    """Finished sliding windows with their late observations, and the mean temperature without them.
+
+    They are written once, because the cut-off and the store read them several times.
+    """
+    windows = observations.groupBy(F.window("event_time", "10 minutes", "5 minutes").alias("window")).agg(
         *metric_aggregates(), F.count_if("late").alias("late_observations"),
         exact_mean(F.when(~F.col("late"), F.col("avg_temp"))).alias("previous_avg_temperature"),
-    ).withColumn("day", F.to_date("window.start"))
+        F.max("event_time").alias(LATEST))
+    return finished_windows(store.stored(windows, "windows")).withColumn("day", F.to_date("window.start"))
 
 
 def store_timely_windows(observations: DataFrame, path: str) -> None:
     """Write the windows as the stream left them: without the late observations."""
-    store.write_daily_store(_windows(observations, only_repairs=False), path, "day")
+    # Late observations still move the cut-off, so they stay, without measures.
+    timely = observations.withColumns({m: F.when(~F.col("late"), F.col(m)) for m in MEASURES})
+    windows = _windows(timely).where(F.col("previous_avg_temperature").isNotNull())
+    store.write_daily_store(windows.withColumn("late_observations", F.lit(0).cast("long")), path, "day")
 
 
 def repair_windows(observations: DataFrame, path: str) -> None:
     """Correct the stored windows that miss late observations, and add the windows that were missing."""
     # Of two versions of a window, the one with more late observations is the newer one.
-    store.merge_into_store(observations.sparkSession, _windows(observations, only_repairs=True), path, ["window"],
-                           ["late_observations"], "day")
+    store.merge_into_store(observations.sparkSession, _windows(observations).where("late_observations > 0"), path,
+                           ["window"], ["late_observations"], "day")
 
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
